@@ -187,3 +187,33 @@ def validation_summary(matched: DataFrame) -> DataFrame:
         F.count_if(F.col("MatchStatus") == "REVIEW").alias("Flagged"),
     )
     return agg.withColumn("PassRate", F.try_divide(F.col("Passed").cast("double"), F.col("Total")))
+
+
+EMPLOYEE_HIRES_SQL = """
+SELECT h.EmployeeID, h.Department, h.JobRole, h.Attrition, a.CandidateID, a.HireSource,
+       a.TimeToHireDays, a.HireDate, a.Department AS HireDepartment
+FROM hris_export h JOIN id_bridge b ON h.EmployeeID = b.EmployeeID
+JOIN ats_export a ON a.CandidateID = b.CandidateID
+"""
+
+INTEGRATE_SOURCES_SQL = """
+SELECT h.*, b.CandidateID, b.TrueName, b.Email, a.CandidateName, a.HireSource, a.TimeToHireDays, a.HireDate
+FROM hris_export h LEFT JOIN id_bridge b ON h.EmployeeID = b.EmployeeID
+LEFT JOIN ats_export a ON a.CandidateID = b.CandidateID
+"""
+
+TICKETS_PER_EMPLOYEE_SQL = """
+SELECT b.EmployeeID, count(*) AS TicketCount
+FROM case_log c JOIN id_bridge b ON c.Email = b.Email
+GROUP BY b.EmployeeID
+"""
+
+ATTACH_TICKETS_SQL = """
+SELECT h.EmployeeID,
+       count(c.TicketCategory) AS TicketCount,
+       CAST(coalesce(sum(c.Escalated), 0) AS BIGINT) AS EscalatedTickets,
+       coalesce(avg(c.DaysToResolve), 0.0) AS AvgResolveDays
+FROM hris_export h LEFT JOIN id_bridge b ON h.EmployeeID = b.EmployeeID
+LEFT JOIN case_log c ON c.Email = b.Email
+GROUP BY h.EmployeeID
+"""

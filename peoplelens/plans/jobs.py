@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelens.operators import filters, identity, integration, reports, summaries
+from peoplelens.operators import filters, governance, identity, integration, periods, reports, summaries
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import store_table
 
 
-def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def extracts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The named extracts of ``folder``, each read with its declared schema."""
     return [read_table(spark, folder, n) for n in names]
 
 
+_t = extracts
+
+
 # --- the ten departmental SQL reports -------------------------------------------------
 
 
@@ -184,3 +188,29 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     matched = integration.matched_sources(*_t(spark, folder, "hris_export", "id_bridge", "ats_export"))
     return integration.validation_summary(matched)
+
+
+# --- governance, periods and hiring medians ---------------------------------------------
+
+
+def engagement_by_department_suppressed(spark: SparkSession, folder: str) -> DataFrame:
+    """Department engagement for groups of five or more people only."""
+    report = reports.engagement_by_department(*_t(spark, folder, "hris_export"))
+    return governance.suppress_small_groups(report, "Headcount", governance.MINIMUM_GROUP)
+
+
+def tier1_view(spark: SparkSession, folder: str) -> DataFrame:
+    return governance.tier1_view(*_t(spark, folder, "hris_export"))
+
+
+def median_time_to_hire(spark: SparkSession, folder: str) -> DataFrame:
+    hires = integration.employee_hires(*_t(spark, folder, "hris_export", "id_bridge", "ats_export"))
+    return periods.median_time_to_hire(hires)
+
+
+def period_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.period_headcount(*_t(spark, folder, "employment", "fiscal_periods"))
+
+
+def period_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.period_turnover(*_t(spark, folder, "employment", "fiscal_periods"))

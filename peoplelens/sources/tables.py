@@ -50,3 +50,20 @@ def stored_exists(spark: SparkSession, name: str, root: str | None = None) -> bo
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
+def append_new(df: DataFrame, name: str, keys: list[str], root: str | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose ``keys`` the table does not hold yet; return the stored table.
+
+    Running the same step twice therefore appends nothing the second time:
+    an append-only log or outbox receives each entry exactly once.  The new
+    rows are staged first, so the table is never read and written by the
+    same job.
+    """
+    spark = df.sparkSession
+    if not stored_exists(spark, name, root):
+        return store_table(df, name, root, mode="overwrite")
+    known = read_stored(spark, name, root).select(*keys).distinct()
+    staging = os.path.join(root or tables_root(spark), "_staging", name)
+    df.join(known, keys, "left_anti").write.mode("overwrite").parquet(staging)
+    return store_table(spark.read.parquet(staging), name, root, mode="append")
