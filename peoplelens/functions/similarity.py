@@ -11,12 +11,17 @@ plain algorithm.
 
 from __future__ import annotations
 
+import sys
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def first_token(name: str | None) -> str | None:
     if name is None:
