@@ -90,3 +90,13 @@ def publish_executive_report(scored: DataFrame, flags: DataFrame) -> DataFrame:
         F.col("Metric"),
     )
     return summary.orderBy(order)
+
+
+LOAD_SOURCE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS \"Table\", count(*) AS Rows FROM {n}" for n in SOURCE_TABLES
+)
+
+PUBLISH_SQL_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS Report, (SELECT count(*) FROM ({getattr(reports, n.upper() + '_SQL')})) AS Rows"
+    for n in reports.SQL_REPORTS
+)
