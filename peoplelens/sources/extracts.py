@@ -39,7 +39,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -49,14 +48,28 @@ CSV_OPTIONS = {
 }
 
 
+# A quoted empty field ("") is an empty string, an unquoted one is NULL.  The
+# reader would fold both into NULL, so quoted empties are read as this marker
+# and turned back into empty strings.
+_EMPTY_MARK = "\u0001"
+
+
 def csv_source(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV extract; infer types only when no schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

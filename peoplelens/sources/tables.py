@@ -25,10 +25,10 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
 
 
 def _register(spark: SparkSession, name: str, path: str) -> None:
+    """Point the catalog entry ``name`` at ``path`` (dropping an external entry keeps its files)."""
     if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def store_table(df: DataFrame, name: str, root: str | None = None, mode: str = "overwrite") -> DataFrame:
