@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peoplelens.operators.evaluation import precision_at_k, roc_auc
-from peoplelens.sources.tables import append_new
+from peoplelens.sources.tables import append_new, store_table
 
 
 def model_quality(
@@ -24,6 +24,12 @@ def model_quality(
 
 
 def model_run_log(scored: DataFrame, run_id: str, table: str = "model_run_log") -> DataFrame:
-    """Append this run's quality row to the log (once per ``run_id``) and return it."""
-    stored = append_new(model_quality(scored, run_id), table, ["RunID"])
-    return stored.where(F.col("RunID") == run_id)
+    """Append this run's quality row to the log (once per ``run_id``) and return this run's row.
+
+    The row is computed once and stored before it is appended, so the log
+    and the returned row hold the same numbers; earlier runs' rows are
+    never touched.
+    """
+    row = store_table(model_quality(scored, run_id), f"_{table}_current")
+    append_new(row, table, ["RunID"])
+    return row

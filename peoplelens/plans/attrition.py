@@ -74,29 +74,43 @@ def split_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
-    """The saved model for ``folder``, fitting and saving it on first use."""
+    """The saved model for ``folder``, fitting and saving it on first use.
+
+    The weighted training rows are written once and cached for the fit: the
+    booster passes over them once per tree, and reading stored rows (rather
+    than re-running the split and the joins behind it) keeps each pass cheap.
+    """
     ensure_checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
-    path = shared_dir(spark, "models", data_signature(spark, folder))
+    key = data_signature(spark, folder)
+    path = shared_dir(spark, "models", key)
     done = os.path.join(path, "_FITTED")
     if _exists(spark, done):
         return PipelineModel.load(path), path
     rows = split_table(spark, folder)
     labels = model.category_labels(rows)
-    train = model.with_weights(rows.where(~F.col("IsTest")))
-    fitted = model.train_attrition_model(train, labels, trees=TREES, depth=DEPTH, step=STEP, seed=SEED)
+    train_path = shared_dir(spark, "model_inputs", key, "train_rows")
+    model.with_weights(rows.where(~F.col("IsTest"))).write.mode("overwrite").parquet(train_path)
+    train = spark.read.parquet(train_path).cache()
+    try:
+        fitted = model.train_attrition_model(train, labels, trees=TREES, depth=DEPTH, step=STEP, seed=SEED)
+    finally:
+        train.unpersist()
     fitted.write().overwrite().save(path)
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(done)
     return PipelineModel.load(path), path
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every employee with ``IsTest``, ``AttritionRiskScore`` and ``RiskSegment``."""
+    """Every employee with ``IsTest``, ``AttritionRiskScore`` and ``RiskSegment``, scored once per model."""
     fitted, _ = fitted_model(spark, folder)
-    split = split_table(spark, folder).select("EmployeeID", "IsTest")
-    ready = labelled(ready_table(spark, folder)).join(split, "EmployeeID", "inner")
-    return model.score_attrition(fitted, ready)
+    path = shared_dir(spark, "model_outputs", data_signature(spark, folder), "scored")
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        split = split_table(spark, folder).select("EmployeeID", "IsTest")
+        ready = labelled(ready_table(spark, folder)).join(split, "EmployeeID", "inner")
+        model.score_attrition(fitted, ready).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- jobs ---------------------------------------------------------------------------------
@@ -145,7 +159,7 @@ def train_attrition_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_score_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """Score every employee; store ``attrition_scored`` and the held-out ``model_metrics``."""
-    scored = store_table(scored_table(spark, folder), "_scored_all")
+    scored = scored_table(spark, folder)
     ready_cols = integration.READY_COLUMNS
     store_table(scored.select(*ready_cols, "AttritionRiskScore", "RiskSegment"), "attrition_scored")
     store_table(_quality(scored.where(F.col("IsTest"))), "model_metrics")

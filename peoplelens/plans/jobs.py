@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelens.operators import filters, governance, identity, integration, periods, reports, summaries
+from peoplelens.operators import filters, governance, identity, integration, movement, periods, reports, summaries
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import store_table
 
@@ -214,3 +214,19 @@ def period_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return periods.period_turnover(*_t(spark, folder, "employment", "fiscal_periods"))
+
+
+# --- movement and backlog -------------------------------------------------------------------
+
+
+def hire_department_moves(spark: SparkSession, folder: str) -> DataFrame:
+    hires = integration.employee_hires(*_t(spark, folder, "hris_export", "id_bridge", "ats_export"))
+    return movement.hire_department_moves(hires)
+
+
+def rehires(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.rehires(*_t(spark, folder, "employment"))
+
+
+def open_case_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.open_case_backlog(*_t(spark, folder, "case_log"))

@@ -2,15 +2,16 @@
 
 Each stage writes its outputs as stored tables (replacing the previous
 run's) and, once they are complete, appends a completion record
-``(RunDate, Stage, Rows)`` to ``refresh_log``.  A restarted run for the same
-date skips every stage with a record and redoes at most the stage that was
-interrupted, whose outputs it simply replaces.  The only append-only
+``(RunDate, Source, Stage, Rows)`` to ``refresh_log``.  A restarted run for
+the same date and input folder skips every stage with a record and redoes
+at most the stage that was interrupted, whose outputs it simply replaces.  The only append-only
 output, the alert outbox, is keyed by run date and department, so each
 alert is delivered once per run date however often the stage runs.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,11 @@ def nightly_refresh(spark: SparkSession, folder: str, run_date: str | None = Non
     ``stop_after`` ends the run after that many stages have run (to resume later).
     """
     run_date = run_date or run_date_of(spark, folder)
+    source = os.path.abspath(folder) if "://" not in folder else folder
+    this_run = (F.col("RunDate") == run_date) & (F.col("Source") == source)
     done: set[str] = set()
     if stored_exists(spark, LOG):
-        done = {r["Stage"] for r in read_stored(spark, LOG).where(F.col("RunDate") == run_date).collect()}
+        done = {r["Stage"] for r in read_stored(spark, LOG).where(this_run).collect()}
     ran = 0
     for position, (stage, run) in enumerate(_stages(spark, folder, run_date), start=1):
         if stage in done:
@@ -69,9 +72,10 @@ def nightly_refresh(spark: SparkSession, folder: str, run_date: str | None = Non
             break
         rows = run().count()
         record = spark.createDataFrame(
-            [(run_date, stage, position, rows)], "RunDate string, Stage string, Position int, Rows long"
+            [(run_date, source, stage, position, rows)],
+            "RunDate string, Source string, Stage string, Position int, Rows long",
         )
-        append_new(record, LOG, ["RunDate", "Stage"])
+        append_new(record, LOG, ["RunDate", "Source", "Stage"])
         ran += 1
-    log = read_stored(spark, LOG).where(F.col("RunDate") == run_date)
+    log = read_stored(spark, LOG).where(this_run)
     return log.select("Stage", "Position", "Rows").orderBy("Position")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,13 @@ def load_source_tables(spark: SparkSession, folder: str, names: list[str] = SOUR
     return counts
 
 
+def publish_report(spark: SparkSession, sql: str, table: str, csv_path: str) -> DataFrame:
+    """Run ``sql`` once, store the result as ``table`` and as a headed CSV written from the stored rows."""
+    stored = store_table(spark.sql(sql), table)
+    csv_sink(stored.coalesce(1), csv_path)
+    return stored
+
+
 def publish_sql_reports(spark: SparkSession, folder: str, csv_root: str | None = None) -> DataFrame:
     """Run the ten SQL reports once each; store each as a table and a headed CSV; ``Report, Rows``."""
     tables = {n: read_table(spark, folder, n) for n in SOURCE_TABLES}
@@ -69,10 +77,18 @@ def publish_anomalies(scored: DataFrame, run_date: str | None = None) -> DataFra
 
 
 def publish_executive_report(scored: DataFrame, flags: DataFrame) -> DataFrame:
-    """Store the executive summary, the department breakdown and the restricted high-risk roster."""
-    store_table(executive.department_breakdown(scored), "department_breakdown")
-    store_table(executive.high_risk_roster(scored), "high_risk_roster")
-    summary = store_table(executive.executive_summary(scored, flags), "executive_summary")
+    """Store the executive summary, the department breakdown and the restricted high-risk roster.
+
+    The scored input feeds three tables, so it is kept (memory, then disk)
+    while they are written; a lost executor only recomputes its share.
+    """
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store_table(executive.department_breakdown(scored), "department_breakdown")
+        store_table(executive.high_risk_roster(scored), "high_risk_roster")
+        summary = store_table(executive.executive_summary(scored, flags), "executive_summary")
+    finally:
+        scored.unpersist()
     order = F.array_position(
         F.array(
             *[

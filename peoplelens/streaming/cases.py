@@ -86,15 +86,17 @@ def daily_volume(cases: DataFrame) -> DataFrame:
 def stream_ticket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mailbox totals maintained from the arriving case rows."""
     stream = file_stream(spark, folder, "case_log", CASE_LOG)
-    checkpoint = shared_dir(spark, "streams", "ticket_summary", _folder_key(folder))
-    return publish_complete(mailbox_summary(stream), "stream_ticket_summary", checkpoint)
+    key = _folder_key(folder)
+    checkpoint = shared_dir(spark, "streams", "ticket_summary", key)
+    return publish_complete(mailbox_summary(stream), f"stream_ticket_summary_{key}", checkpoint)
 
 
 def stream_case_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per opening day and category maintained from the arriving case rows."""
     stream = file_stream(spark, folder, "case_log", CASE_LOG)
-    checkpoint = shared_dir(spark, "streams", "case_volume_daily", _folder_key(folder))
-    return publish_complete(daily_volume(stream), "stream_case_volume_daily", checkpoint)
+    key = _folder_key(folder)
+    checkpoint = shared_dir(spark, "streams", "case_volume_daily", key)
+    return publish_complete(daily_volume(stream), f"stream_case_volume_daily_{key}", checkpoint)
 
 
 def _folder_key(folder: str) -> str:
@@ -107,44 +109,52 @@ def _folder_key(folder: str) -> str:
 
 
 def incremental_case_ingest(
-    cases: DataFrame, target: str, progress: str, unit: str = "yyyy-MM", stop_after: int | None = None
+    cases: DataFrame, target: str, progress: str, unit: str = "month", stop_after: int | None = None
 ) -> DataFrame:
     """Append ``cases`` to the stored ``target`` in ascending ``LoadedAt`` batches.
 
-    Each batch (one per ``unit`` of LoadedAt, monthly by default) is written
-    to its own folder, replacing any partial copy a stopped run left, and
-    then committed to the ``progress`` table.  A restart skips committed
-    batches and redoes at most the one in flight, so every source row lands
-    exactly once.  ``stop_after`` ends the run after that many new batches
-    (to resume later).  Returns the stored table.
+    Each batch (one per ``unit`` of LoadedAt, monthly by default) is the
+    range ``start <= LoadedAt < next start``, a predicate the Parquet scan
+    pushes down, so a batch reads only its own row groups when the extract
+    arrives in load order.  It is written to its own folder, replacing any
+    partial copy a stopped run left, and then committed to the ``progress``
+    table.  A restart skips committed batches and redoes at most the one in
+    flight, so every source row lands exactly once.  ``stop_after`` ends the
+    run after that many new batches (to resume later).  Returns the stored
+    table.
     """
     spark = cases.sparkSession
-    key = F.date_format(F.col("LoadedAt"), unit)
-    # One row per batch key: bounded by the calendar, not by the rows.
-    keys = [r["k"] for r in cases.select(key.alias("k")).distinct().orderBy("k").collect()]
+    # One row per batch start: bounded by the calendar, not by the rows.
+    starts = [
+        r["s"]
+        for r in cases.select(F.date_trunc(unit, "LoadedAt").alias("s")).where("s IS NOT NULL").distinct().orderBy("s").collect()
+    ]
     done: set[str] = set()
     if stored_exists(spark, progress):
         done = {r["Batch"] for r in read_stored(spark, progress).select("Batch").collect()}
     root = shared_dir(spark, "tables", target)
     written = 0
-    for k in keys:
-        if k in done:
+    for i, start in enumerate(starts):
+        key = start.strftime("%Y%m%d%H%M%S")
+        if key in done:
             continue
         if stop_after is not None and written >= stop_after:
             break
-        batch = cases.where(key == F.lit(k))
-        batch.write.mode("overwrite").parquet(os.path.join(root, f"batch={k}"))
-        rows = spark.read.parquet(os.path.join(root, f"batch={k}")).count()
-        commit = spark.createDataFrame([(k, rows)], "Batch string, Rows long").withColumn(
-            "CommittedAt", F.current_timestamp()
-        )
+        cond = F.col("LoadedAt") >= F.lit(start)
+        if i + 1 < len(starts):
+            cond = cond & (F.col("LoadedAt") < F.lit(starts[i + 1]))
+        folder = os.path.join(root, f"batch={key}")
+        cases.where(cond).write.mode("overwrite").parquet(folder)
+        commit = spark.createDataFrame([(key,)], "Batch string").withColumn("CommittedAt", F.current_timestamp())
         store_table(commit, progress, mode="append")
         written += 1
-    if not keys:
+    if not starts:
         return spark.createDataFrame([], CASE_LOG)
     stored = spark.read.option("basePath", root).parquet(os.path.join(root, "batch=*"))
-    committed = read_stored(spark, progress).select(F.col("Batch").alias("batch"))
-    return stored.join(committed, "batch", "left_semi").select(*CASE_LOG.fieldNames())
+    committed = read_stored(spark, progress).select(F.col("Batch").cast("string").alias("batch"))
+    return stored.withColumn("batch", F.col("batch").cast("string")).join(committed, "batch", "left_semi").select(
+        *CASE_LOG.fieldNames()
+    )
 
 
 STREAM_TICKET_SUMMARY_SQL = """

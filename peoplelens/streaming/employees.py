@@ -67,9 +67,9 @@ def stream_employee_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
     state = publish_complete(
         employee_state(accepted_employee_records(landing)),
-        "stream_employee_state",
+        f"stream_employee_state_{key}",
         shared_dir(spark, "streams", "employee_state", key),
     )
     quarantine.awaitTermination()
     current = read_table(spark, folder, "hris_export")
-    return store_table(overlay(current, state), "stream_employees")
+    return store_table(overlay(current, state), f"stream_employees_{key}")

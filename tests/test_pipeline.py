@@ -37,7 +37,7 @@ def test_nightly_refresh_resumes_after_a_stop(spark, small):
     assert [r["Stage"] for r in partial] == [s for s, _ in nightly._stages(spark, small, run)][:4]
     full = nightly.nightly_refresh(spark, small, run_date=run).collect()
     assert [r["Position"] for r in full] == list(range(1, 10))
-    log = read_stored(spark, nightly.LOG).where(F.col("RunDate") == run)
+    log = read_stored(spark, nightly.LOG).where((F.col("RunDate") == run) & (F.col("Source") == os.path.abspath(small)))
     assert log.count() == 9
     outbox = read_stored(spark, "alert_outbox").where(F.col("RunDate") == run)
     alerts = outbox.count()
