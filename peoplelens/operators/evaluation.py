@@ -57,13 +57,18 @@ def precision_at_k(
     highest scores, ties broken by smaller ``key``; NULL precision when K is 0.
     """
     rows = scored.where(F.col(score).isNotNull())
-    n = rows.count()
-    k = int(Fraction(str(fraction)) * n)
-    if k == 0:
-        return rows.agg(F.lit(0).cast("long").alias("K"), F.lit(None).cast("double").alias("Precision"))
-    per = prefix_sums(_per_score(rows, score, label), score, ["n", "pos"], descending=True)
-    # The one score group that holds the k-th row.
-    boundary = per.where((F.col("n_before") < k) & (F.col("n_before") + F.col("n") >= k)).first()
+    # One row per distinct score, reused by the count, the ranges and the boundary search.
+    groups = _per_score(rows, score, label).persist()
+    try:
+        n = groups.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        k = int(Fraction(str(fraction)) * n)
+        if k == 0:
+            return rows.agg(F.lit(0).cast("long").alias("K"), F.lit(None).cast("double").alias("Precision"))
+        per = prefix_sums(groups, score, ["n", "pos"], descending=True)
+        # The one score group that holds the k-th row.
+        boundary = per.where((F.col("n_before") < k) & (F.col("n_before") + F.col("n") >= k)).first()
+    finally:
+        groups.unpersist()
     s_star = boundary[score]
     take = k - boundary["n_before"]
     pos_above = boundary["pos_before"]

@@ -39,10 +39,11 @@ def category_labels(df: DataFrame, columns: list[str] = CATEGORICAL) -> dict[str
     Only the distinct values reach the driver: their number is bounded by
     each column's set of categories, not by the rows.
     """
-    labels: dict[str, list[str]] = {}
-    for c in columns:
-        values = df.select(F.coalesce(F.col(c), F.lit(MISSING_TEXT)).alias("v")).distinct().orderBy("v")
-        labels[c] = [r["v"] for r in values.collect()]
+    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.coalesce(F.col(c), F.lit(MISSING_TEXT)).alias("v")) for c in columns])
+    values = df.select(F.inline(pairs)).distinct().orderBy("c", "v").collect()
+    labels: dict[str, list[str]] = {c: [] for c in columns}
+    for r in values:
+        labels[r["c"]].append(r["v"])
     return labels
 
 

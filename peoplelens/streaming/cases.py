@@ -25,14 +25,25 @@ from peoplelens.session import shared_dir
 from peoplelens.sources.tables import read_stored, store_table, stored_exists
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the ``<name>.parquet`` files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A file stream over the ``name`` extract files arriving in ``folder``.
+
+    ``<folder>/<name>.parquet`` may be a directory of part files, or the
+    files may land side by side as ``<name>*.parquet``; either way each new
+    file is picked up once, at most ``files_per_batch`` per micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    table_dir = f"{folder}/{name}.parquet"
+    if _is_dir(spark, table_dir):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def publish_complete(result: DataFrame, table: str, checkpoint: str) -> DataFrame:

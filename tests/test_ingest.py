@@ -172,3 +172,38 @@ def test_approximations_stay_within_their_bounds(spark, request, which):
                 assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
             if "Cases" in result.columns:
                 assert r["Cases"] == n
+
+
+def test_streams_survive_restarts_and_batch_boundaries(spark, odd, scratch):
+    import os
+
+    (cases,) = jobs.extracts(spark, odd, "case_log")
+    (landing,) = jobs.extracts(spark, odd, "api_landing")
+    (hris,) = jobs.extracts(spark, odd, "hris_export")
+    arrive = os.path.join(scratch, "arriving")
+    os.makedirs(arrive, exist_ok=True)
+    hris.write.mode("overwrite").parquet(os.path.join(arrive, "hris_export.parquet"))
+    # Cases arrive in three files and api responses in three, the latest run first.
+    parts = cases.randomSplit([1.0, 1.0, 1.0], seed=7)
+    pages = [landing.where("RunDate > '2026-12-31'"), landing.where("RunDate <= '2026-12-31' AND ResponseID % 2 = 0"),
+             landing.where("RunDate <= '2026-12-31' AND ResponseID % 2 = 1")]
+    for i in range(2):
+        parts[i].coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, f"p{i}"))
+        pages[i].coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, f"q{i}"))
+        for src, dst in ((f"p{i}", f"case_log-{i}.parquet"), (f"q{i}", f"api_landing-{i}.parquet")):
+            f = [x for x in os.listdir(os.path.join(scratch, src)) if x.endswith(".parquet")][0]
+            os.link(os.path.join(scratch, src, f), os.path.join(arrive, dst))
+    first = case_streams.stream_ticket_summary(spark, arrive)
+    assert first.count() > 0
+    employee_streams.stream_employee_upsert(spark, arrive)
+    parts[2].coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, "p2"))
+    pages[2].coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, "q2"))
+    for src, dst in (("p2", "case_log-2.parquet"), ("q2", "api_landing-2.parquet")):
+        f = [x for x in os.listdir(os.path.join(scratch, src)) if x.endswith(".parquet")][0]
+        os.link(os.path.join(scratch, src, f), os.path.join(arrive, dst))
+    final = case_streams.stream_ticket_summary(spark, arrive)
+    want = case_streams.mailbox_summary(cases)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    merged = employee_streams.stream_employee_upsert(spark, arrive)
+    batch = ingest.employee_upsert_from_landing(spark, odd)
+    assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
