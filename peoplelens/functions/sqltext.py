@@ -1,6 +1,6 @@
-"""Exact rounding written as DuckDB SQL text, for the reference queries.
+"""Exact rounding written as DuckDB SQL text, for the check queries.
 
-The reference queries state each result in SQL over the raw extracts; these
+The check queries state each result in SQL over the raw extracts; these
 helpers keep their rounding exact by staying in integers, just as
 :func:`peoplelens.functions.expressions.round_ratio` does on the Spark side.
 Arguments are SQL expressions of non-negative integers.

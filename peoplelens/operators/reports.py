@@ -301,8 +301,9 @@ def ticket_vs_attrition(
     """Attrition rate per HR-case volume band.
 
     By default an employee without matched cases keeps a NULL count, which
-    fails every band test and lands in '8+ tickets', exactly as the
-    published report did.  ``missing_as_zero=True`` counts them as 0.
+    fails every band test and lands in '8+ tickets'; that is the report's
+    long-standing definition, kept so figures stay comparable over time.
+    ``missing_as_zero=True`` counts them as 0.
     """
     tickets = tickets_per_employee(cases, bridge)
     joined = hris.select("EmployeeID", "Attrition").join(tickets, "EmployeeID", "left")

@@ -32,7 +32,7 @@ def employee_upsert(current: DataFrame, staged: DataFrame, key: str = "EmployeeI
 
 
 def employee_upsert_sql(staged_sql: str) -> str:
-    """Reference SQL: the HR export updated by ``staged_sql`` rows in RunDate order."""
+    """DuckDB SQL stating the same result: the HR export updated by ``staged_sql`` rows in RunDate order."""
     cols = [c for c in HRIS_COLUMNS if c != "EmployeeID"]
     picks = ",\n       ".join(f"arg_max({c}, o) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in cols)
     return f"""

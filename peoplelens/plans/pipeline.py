@@ -2,7 +2,7 @@
 
 Each stage reads its inputs, writes its outputs as stored tables (replacing
 the previous run's, except for append-only outboxes and logs) and returns
-the rows its contract describes.  Stored outputs are read back from
+the rows it is defined to return.  Stored outputs are read back from
 storage, so a later stage never recomputes an earlier stage's lineage.
 """
 

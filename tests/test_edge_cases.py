@@ -83,8 +83,8 @@ def test_zscores_need_two_departments_with_spread(spark):
     assert all(r["AnomalyFlag"] is False for r in anomaly.anomaly_flags(same).collect())
 
 
-def test_published_department_zscores(spark):
-    # Department counts matching the published anomaly table.
+def test_known_department_zscores(spark):
+    # Department counts of a worked example whose z-scores are known.
     depts = [("Engineering", 189, 42, 736), ("Finance", 146, 32, 588), ("Human Resources", 98, 12, 350),
              ("News & Content", 630, 240, 3016), ("Sales", 407, 69, 1616)]
     rows = [(d, n, l / n, 2.5, t / n, 0) for d, n, l, t in depts]

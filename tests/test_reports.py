@@ -1,4 +1,4 @@
-"""The departmental reports against their reference SQL, on clean and dirty extracts."""
+"""The departmental reports against DuckDB SQL stating the same results, on clean and dirty extracts."""
 
 from __future__ import annotations
 
