@@ -39,11 +39,17 @@ class Leaf:
     tree_weight: float
     value: float
     features: list[int]  # distinct features on the path, in path order
-    conditions: list[list[tuple[float, bool]]]  # per feature: (threshold, goes_left) splits
+    conditions: list[list[tuple[int, bool]]]  # per feature: (split node id, goes_left) on the path
     zero_fractions: list[float]  # per feature: product of cover ratios of its splits
     table: np.ndarray  # (2^u, u) Shapley values per pass/fail pattern
 
 
+@dataclass
+class Tree:
+    splits: list[tuple[int, int, float]]  # (node id, feature, threshold) of each split node
+    leaves: list[Leaf]
+
+
 def leaf_shapley_table(value: float, zero_fractions: list[float]) -> np.ndarray:
     """Shapley values of one leaf's game for every pass/fail pattern of its features.
 
@@ -78,19 +84,19 @@ def tree_leaves(nodes: dict[int, dict], tree_weight: float, root: int = 0) -> tu
     leaves: list[Leaf] = []
     expected = 0.0
 
-    def walk(node_id: int, path: list[tuple[int, float, bool, float]]) -> None:
+    def walk(node_id: int, path: list[tuple[int, int, bool, float]]) -> None:
         nonlocal expected
         node = nodes[node_id]
         if node["leftChild"] < 0:
             feats: list[int] = []
-            conds: dict[int, list[tuple[float, bool]]] = {}
+            conds: dict[int, list[tuple[int, bool]]] = {}
             zeros: dict[int, float] = {}
-            for f, thr, left, ratio in path:
+            for split_id, left, ratio, f in path:
                 if f not in conds:
                     feats.append(f)
                     conds[f] = []
                     zeros[f] = 1.0
-                conds[f].append((thr, left))
+                conds[f].append((split_id, left))
                 zeros[f] *= ratio
             z = [zeros[f] for f in feats]
             v = float(node["prediction"])
@@ -99,10 +105,9 @@ def tree_leaves(nodes: dict[int, dict], tree_weight: float, root: int = 0) -> tu
             return
         cover = float(node["cover"])
         f = int(node["featureIndex"])
-        thr = float(node["threshold"])
         for child, left in ((node["leftChild"], True), (node["rightChild"], False)):
             ratio = float(nodes[child]["cover"]) / cover if cover > 0 else 0.0
-            walk(child, [*path, (f, thr, left, ratio)])
+            walk(child, [*path, (node_id, left, ratio, f)])
 
     walk(root, [])
     return leaves, expected
@@ -110,51 +115,82 @@ def tree_leaves(nodes: dict[int, dict], tree_weight: float, root: int = 0) -> tu
 
 @dataclass
 class Explainer:
-    leaves: list[Leaf]
+    trees: list[Tree]
     base_margin: float
     n_features: int
 
+    @property
+    def leaves(self) -> list[Leaf]:
+        return [leaf for tree in self.trees for leaf in tree.leaves]
+
     @property
     def base_value(self) -> float:
         """Expected log-odds: the value every row's contributions start from."""
         return 2.0 * self.base_margin
 
+    @property
+    def plain(self) -> tuple:
+        """The tables as plain tuples and arrays: what is broadcast to executors.
+
+        Only built-in types and NumPy arrays, so executors can unpickle it
+        without this library installed.
+        """
+        return tuple(
+            (
+                tuple(tree.splits),
+                tuple((leaf.tree_weight, tuple(leaf.features), tuple(map(tuple, leaf.conditions)), leaf.table)
+                      for leaf in tree.leaves if leaf.features),
+            )
+            for tree in self.trees
+        )
+
     def margin_contributions(self, x: np.ndarray) -> np.ndarray:
         """(rows x features) margin attributions for a dense feature matrix."""
-        out = np.zeros((x.shape[0], self.n_features))
-        for leaf in self.leaves:
-            if not leaf.features:
-                continue
-            pattern = np.zeros(x.shape[0], dtype=np.int64)
-            for pos, (f, conds) in enumerate(zip(leaf.features, leaf.conditions)):
-                col = x[:, f]
-                ok = np.ones(x.shape[0], dtype=bool)
-                for thr, left in conds:
-                    ok &= (col <= thr) if left else ~(col <= thr)
-                pattern |= ok.astype(np.int64) << pos
-            vals = leaf.table[pattern]
-            for pos, f in enumerate(leaf.features):
-                out[:, f] += leaf.tree_weight * vals[:, pos]
-        return out
+        return margin_contributions(self.plain, x, self.n_features)
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """(rows x features) attributions in log-odds."""
         return 2.0 * self.margin_contributions(x)
 
 
+def margin_contributions(plain: tuple, x: np.ndarray, n_features: int) -> np.ndarray:
+    """Margin attributions from the broadcast tables.
+
+    Each split is tested once per tree; each leaf then combines the tests on
+    its path into a pass/fail pattern and looks its values up.
+    """
+    out = np.zeros((x.shape[0], n_features))
+    for splits, leaves in plain:
+        goes_left = {node: x[:, f] <= thr for node, f, thr in splits}
+        for weight, features, conditions, table in leaves:
+            pattern = np.zeros(x.shape[0], dtype=np.int64)
+            for pos, conds in enumerate(conditions):
+                node, left = conds[0]
+                ok = goes_left[node] if left else ~goes_left[node]
+                for node, left in conds[1:]:
+                    ok = ok & (goes_left[node] if left else ~goes_left[node])
+                pattern |= ok.astype(np.int64) << pos
+            vals = table[pattern]
+            for pos, f in enumerate(features):
+                out[:, f] += weight * vals[:, pos]
+    return out
+
+
 def explainer_from_nodes(node_rows: list[dict], tree_weights: list[float], n_features: int) -> Explainer:
     """Build the per-leaf tables from saved tree nodes (one dict per node, with ``treeID``)."""
     by_tree: dict[int, dict[int, dict]] = {}
     for r in node_rows:
         by_tree.setdefault(int(r["treeID"]), {})[int(r["id"])] = r
-    leaves: list[Leaf] = []
+    trees: list[Tree] = []
     base = 0.0
     for tree_id in sorted(by_tree):
+        nodes = by_tree[tree_id]
         w = float(tree_weights[tree_id])
-        tl, expected = tree_leaves(by_tree[tree_id], w)
-        leaves.extend(tl)
+        tl, expected = tree_leaves(nodes, w)
+        splits = [(i, int(n["featureIndex"]), float(n["threshold"])) for i, n in nodes.items() if n["leftChild"] >= 0]
+        trees.append(Tree(splits, tl))
         base += w * expected
-    return Explainer(leaves, base, n_features)
+    return Explainer(trees, base, n_features)
 
 
 def load_explainer(spark: SparkSession, gbt_path: str, tree_weights: list[float], n_features: int) -> Explainer:
@@ -187,15 +223,16 @@ def shap_values(
     ``rows x features`` output rows.
     """
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(explainer)
+    shared = spark.sparkContext.broadcast(explainer.plain)
+    n_features = explainer.n_features
     names = np.array(feature_names, dtype=object)
     key_type = dict(df.dtypes)[key]
 
     def explain(batches):
-        ex = shared.value
+        tables = shared.value
         for pdf in batches:
             x = pdf[feature_cols].to_numpy(dtype=np.float64)
-            phi = ex.contributions(x)
+            phi = 2.0 * margin_contributions(tables, x, n_features)
             yield pd.DataFrame(
                 {
                     key: np.repeat(pdf[key].to_numpy(), len(feature_names)),

@@ -49,3 +49,15 @@ def test_model_run_log_appends_once_and_keeps_earlier_runs(spark):
     assert log.count() == 2
     assert one == again and one[0]["Rows"] == 10 and two[0]["Rows"] == 8
     assert log.where("RunID = 't-run-1'").first()["AUC"] == one[0]["AUC"]
+
+
+def test_auc_agrees_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = [(i, ((i * 53) % 17) / 17.0, 1 if (i * 7) % 5 < 2 else 0) for i in range(1, 801)]
+    df = spark.createDataFrame(rows, "EmployeeID long, AttritionRiskScore double, Label int")
+    ours = evaluation.roc_auc(df).first()["AUC"]
+    mllib = BinaryClassificationEvaluator(
+        rawPredictionCol="AttritionRiskScore", labelCol="Label", metricName="areaUnderROC", numBins=0
+    ).evaluate(df.withColumn("Label", F.col("Label").cast("double")))
+    assert abs(ours - mllib) < 1e-12
