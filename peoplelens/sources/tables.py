@@ -24,11 +24,14 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return os.path.join(root or tables_root(spark), name)
 
 
-def _register(spark: SparkSession, name: str, path: str) -> None:
-    """Point the catalog entry ``name`` at ``path`` (dropping an external entry keeps its files)."""
+def _register(spark: SparkSession, name: str, path: str, schema=None) -> None:
+    """Point the catalog entry ``name`` at ``path`` (dropping an external entry keeps its files).
+
+    Passing the known schema spares the catalog a pass over the file footers.
+    """
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def store_table(df: DataFrame, name: str, root: str | None = None, mode: str = "overwrite") -> DataFrame:
@@ -36,8 +39,8 @@ def store_table(df: DataFrame, name: str, root: str | None = None, mode: str = "
     spark = df.sparkSession
     path = table_location(spark, name, root)
     df.write.mode(mode).parquet(path)
-    _register(spark, name, path)
-    return spark.read.parquet(path)
+    _register(spark, name, path, df.schema)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_stored(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from peoplelens.functions.expressions import count_when
 from peoplelens.schemas import CASE_LOG
 from peoplelens.session import shared_dir
-from peoplelens.sources.tables import read_stored, store_table, stored_exists
+from peoplelens.sources.tables import read_stored, store_table
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -119,6 +119,9 @@ def _folder_key(folder: str) -> str:
 # --- restartable batch ingest ------------------------------------------------------------
 
 
+_PROGRESS = "Batch string, CommittedAt timestamp"
+
+
 def incremental_case_ingest(
     cases: DataFrame, target: str, progress: str, unit: str = "month", stop_after: int | None = None
 ) -> DataFrame:
@@ -140,9 +143,10 @@ def incremental_case_ingest(
         r["s"]
         for r in cases.select(F.date_trunc(unit, "LoadedAt").alias("s")).where("s IS NOT NULL").distinct().orderBy("s").collect()
     ]
+    log = shared_dir(spark, "progress", progress)
     done: set[str] = set()
-    if stored_exists(spark, progress):
-        done = {r["Batch"] for r in read_stored(spark, progress).select("Batch").collect()}
+    if _is_dir(spark, log):
+        done = {r["Batch"] for r in spark.read.schema(_PROGRESS).parquet(log).select("Batch").collect()}
     root = shared_dir(spark, "tables", target)
     written = 0
     for i, start in enumerate(starts):
@@ -157,12 +161,12 @@ def incremental_case_ingest(
         folder = os.path.join(root, f"batch={key}")
         cases.where(cond).write.mode("overwrite").parquet(folder)
         commit = spark.createDataFrame([(key,)], "Batch string").withColumn("CommittedAt", F.current_timestamp())
-        store_table(commit, progress, mode="append")
+        commit.coalesce(1).write.mode("append").parquet(log)
         written += 1
     if not starts:
         return spark.createDataFrame([], CASE_LOG)
     stored = spark.read.option("basePath", root).parquet(os.path.join(root, "batch=*"))
-    committed = read_stored(spark, progress).select(F.col("Batch").cast("string").alias("batch"))
+    committed = spark.read.schema(_PROGRESS).parquet(log).select(F.col("Batch").cast("string").alias("batch"))
     return stored.withColumn("batch", F.col("batch").cast("string")).join(committed, "batch", "left_semi").select(
         *CASE_LOG.fieldNames()
     )
