@@ -61,3 +61,35 @@ def test_auc_agrees_with_mllib_evaluator(spark):
         rawPredictionCol="AttritionRiskScore", labelCol="Label", metricName="areaUnderROC", numBins=0
     ).evaluate(df.withColumn("Label", F.col("Label").cast("double")))
     assert abs(ours - mllib) < 1e-12
+
+
+def test_rounding_matches_exact_fractions(spark):
+    from fractions import Fraction
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from peoplelens.functions.expressions import round_ratio
+
+    def exact(n, d, places, scale, mode):
+        if d == 0:
+            return None
+        q = Fraction(n * scale, d) * 10**places
+        sign = -1 if q < 0 else 1
+        q = abs(q)
+        whole, rest = divmod(q, 1)
+        if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and (mode == "half_up" or whole % 2 == 1)):
+            whole += 1
+        return sign * int(whole) / 10**places
+
+    pairs = st.lists(st.tuples(st.integers(-10**6, 10**6), st.integers(0, 10**5)), min_size=1, max_size=300)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "n long, d long")
+        for places, scale, mode in [(2, 100, "half_up"), (1, 1, "half_even"), (0, 1, "half_up"), (3, 1, "half_even")]:
+            got = [r[0] for r in df.select(round_ratio("n", "d", places, scale, mode)).collect()]
+            assert got == [exact(n, d, places, scale, mode) for n, d in rows]
+
+    check()
