@@ -119,7 +119,24 @@ def _folder_key(folder: str) -> str:
 # --- restartable batch ingest ------------------------------------------------------------
 
 
-_PROGRESS = "Batch string, CommittedAt timestamp"
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, progress: str) -> set[str]:
+    """Batch keys recorded as committed under the ``progress`` folder."""
+    p, fs = _fs(spark, progress)
+    if not fs.exists(p):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(p)}
+
+
+def commit_batch(spark: SparkSession, progress: str, key: str) -> None:
+    """Record ``key`` as committed: an empty marker file, created atomically."""
+    p, fs = _fs(spark, f"{progress}/{key}")
+    fs.create(p, True).close()
 
 
 def incremental_case_ingest(
@@ -131,11 +148,11 @@ def incremental_case_ingest(
     range ``start <= LoadedAt < next start``, a predicate the Parquet scan
     pushes down, so a batch reads only its own row groups when the extract
     arrives in load order.  It is written to its own folder, replacing any
-    partial copy a stopped run left, and then committed to the ``progress``
-    table.  A restart skips committed batches and redoes at most the one in
-    flight, so every source row lands exactly once.  ``stop_after`` ends the
-    run after that many new batches (to resume later).  Returns the stored
-    table.
+    partial copy a stopped run left, and only then committed with a marker
+    file under the ``progress`` folder.  A restart skips committed batches
+    and redoes at most the one in flight, so every source row lands exactly
+    once.  ``stop_after`` ends the run after that many new batches (to
+    resume later).  Returns the stored table, committed batches only.
     """
     spark = cases.sparkSession
     # One row per batch start: bounded by the calendar, not by the rows.
@@ -144,9 +161,7 @@ def incremental_case_ingest(
         for r in cases.select(F.date_trunc(unit, "LoadedAt").alias("s")).where("s IS NOT NULL").distinct().orderBy("s").collect()
     ]
     log = shared_dir(spark, "progress", progress)
-    done: set[str] = set()
-    if _is_dir(spark, log):
-        done = {r["Batch"] for r in spark.read.schema(_PROGRESS).parquet(log).select("Batch").collect()}
+    done = committed_batches(spark, log)
     root = shared_dir(spark, "tables", target)
     written = 0
     for i, start in enumerate(starts):
@@ -158,18 +173,15 @@ def incremental_case_ingest(
         cond = F.col("LoadedAt") >= F.lit(start)
         if i + 1 < len(starts):
             cond = cond & (F.col("LoadedAt") < F.lit(starts[i + 1]))
-        folder = os.path.join(root, f"batch={key}")
-        cases.where(cond).write.mode("overwrite").parquet(folder)
-        commit = spark.createDataFrame([(key,)], "Batch string").withColumn("CommittedAt", F.current_timestamp())
-        commit.coalesce(1).write.mode("append").parquet(log)
+        cases.where(cond).write.mode("overwrite").parquet(os.path.join(root, f"batch={key}"))
+        commit_batch(spark, log, key)
+        done.add(key)
         written += 1
-    if not starts:
+    committed = sorted(done)
+    if not committed:
         return spark.createDataFrame([], CASE_LOG)
-    stored = spark.read.option("basePath", root).parquet(os.path.join(root, "batch=*"))
-    committed = spark.read.schema(_PROGRESS).parquet(log).select(F.col("Batch").cast("string").alias("batch"))
-    return stored.withColumn("batch", F.col("batch").cast("string")).join(committed, "batch", "left_semi").select(
-        *CASE_LOG.fieldNames()
-    )
+    paths = [os.path.join(root, f"batch={k}") for k in committed]
+    return spark.read.schema(CASE_LOG).parquet(*paths)
 
 
 STREAM_TICKET_SUMMARY_SQL = """
