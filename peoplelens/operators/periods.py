@@ -60,8 +60,26 @@ def period_turnover(employment: DataFrame, periods: DataFrame) -> DataFrame:
     """Separations over average headcount per period, split voluntary / involuntary / regretted."""
     spells = _employee_spells(employment)
     cal = periods.select("PeriodID", "PeriodStart", "PeriodEnd")
-    opening = _active_on(spells, cal.select("PeriodID", F.date_sub("PeriodStart", 1).alias("day")), "day")
-    closing = _active_on(spells, cal.select("PeriodID", F.col("PeriodEnd").alias("day")), "day")
+    # Opening (day before the start) and closing (last day) headcounts in one pass over the spells.
+    days = cal.select(
+        "PeriodID",
+        F.inline(
+            F.array(
+                F.struct(F.lit("Opening").alias("kind"), F.date_sub("PeriodStart", 1).alias("day")),
+                F.struct(F.lit("Closing").alias("kind"), F.col("PeriodEnd").alias("day")),
+            )
+        ),
+    )
+    d = F.col("day")
+    active = (F.col("HireDate") <= d) & (F.col("SeparationDate").isNull() | (F.col("SeparationDate") > d))
+    pairs = spells.join(_maybe_broadcast(days), active, "inner").select("PeriodID", "kind", "EmployeeID")
+    heads = (
+        pairs.groupBy("PeriodID", "kind")
+        .agg(F.count_distinct("EmployeeID").alias("Headcount"))
+        .groupBy("PeriodID")
+        .pivot("kind", ["Opening", "Closing"])
+        .agg(F.first("Headcount"))
+    )
     sep = F.col("SeparationDate")
     in_period = (sep >= F.col("PeriodStart")) & (sep <= F.col("PeriodEnd"))
     separated = spells.where(sep.isNotNull()).join(_maybe_broadcast(cal), in_period, "inner")
@@ -73,12 +91,7 @@ def period_turnover(employment: DataFrame, periods: DataFrame) -> DataFrame:
         count_when(voluntary & F.coalesce(F.col("Regretted"), F.lit(False))).alias("Regretted"),
     )
     zero = F.lit(0).cast("long")
-    out = (
-        cal.select("PeriodID")
-        .join(opening.withColumnRenamed("Headcount", "Opening"), "PeriodID", "left")
-        .join(closing.withColumnRenamed("Headcount", "Closing"), "PeriodID", "left")
-        .join(seps, "PeriodID", "left")
-    )
+    out = cal.select("PeriodID").join(heads, "PeriodID", "left").join(seps, "PeriodID", "left")
     counts = ["Opening", "Closing", "Separations", "Voluntary", "Involuntary", "Regretted"]
     out = out.select("PeriodID", *[F.coalesce(F.col(c), zero).alias(c) for c in counts])
     avg_hc = (F.col("Opening") + F.col("Closing")) / 2.0
