@@ -188,3 +188,30 @@ def test_contributions_add_up_to_log_odds(spark, small_fit):
     if unused:
         zero = contrib.where(F.col("Feature").isin(unused)).agg(F.max(F.abs("Contribution"))).first()[0]
         assert zero == 0.0
+
+
+def test_codes_follow_code_point_order_on_real_rows(spark, odd):
+    from peoplelens.schemas import CATEGORICAL
+
+    ready = integration.analytics_ready(*jobs.extracts(spark, odd, "hris_export", "id_bridge", "ats_export", "case_log"))
+    codes = model.encode_categories(ready).collect()
+    raw = {r["EmployeeID"]: r for r in ready.select("EmployeeID", *CATEGORICAL).collect()}
+    assert len(codes) == len(raw)
+    for c in CATEGORICAL:
+        values = sorted({(raw[r["EmployeeID"]][c] if raw[r["EmployeeID"]][c] is not None else "nan") for r in codes})
+        for r in codes:
+            v = raw[r["EmployeeID"]][c]
+            assert r[f"{c}Code"] == values.index(v if v is not None else "nan")
+        assert {r[f"{c}Code"] for r in codes} == set(range(len(values)))
+
+
+def test_model_features_keep_values_and_label(spark, odd):
+    ready = integration.analytics_ready(*jobs.extracts(spark, odd, "hris_export", "id_bridge", "ats_export", "case_log"))
+    feats = model.model_features(ready)
+    assert feats.columns == ["EmployeeID", "Label", *FEATURES]
+    assert dict(feats.dtypes)["Label"] == "int"
+    rows = {r["EmployeeID"]: r for r in feats.collect()}
+    for r in ready.collect():
+        f = rows[r["EmployeeID"]]
+        assert f["Label"] == (1 if r["Attrition"] == "Yes" else 0)
+        assert all(f[c] == r[c] for c in FEATURES)
