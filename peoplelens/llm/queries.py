@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplelens.llm import bpe, decontaminate, language, licenses, pseudonyms, quality, token_counts
+from peoplelens.llm import bpe, decontaminate, language, licenses, neighbours, pseudonyms, quality, token_counts
 from peoplelens.llm.frames import fold, per_text, read, spread
 
 
@@ -98,3 +98,9 @@ def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for its personal values."""
     found = spread(read(spark, folder, "documents"), "doc_id", result=pseudonyms.pseudonymise(F.col("text"), pseudonym_key(spark)))
     return found.withColumn("n_replaced", F.size("kinds").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    found = neighbours.nearest(read(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
