@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplelens.llm import bpe, decontaminate, language, licenses, neighbours, pseudonyms, quality, token_counts
+from peoplelens.llm import bpe, decontaminate, language, licenses, near_duplicates, neighbours, pseudonyms, quality, token_counts
 from peoplelens.llm.frames import fold, per_text, read, spread
 
 
@@ -104,3 +104,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     found = neighbours.nearest(read(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, over shingles of three words and a similarity of 0.85."""
+    found = near_duplicates.near_duplicates(read(spark, folder, "documents"), shingle=3, percent=85)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))
