@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplelens.llm import bpe, decontaminate, language, licenses, near_duplicates, neighbours, pseudonyms, quality, token_counts
+from peoplelens.llm import bpe, decontaminate, language, language_model, licenses, near_duplicates, neighbours, pseudonyms, quality, token_counts
 from peoplelens.llm.frames import fold, per_text, read, spread
 
 
@@ -110,3 +110,9 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, over shingles of three words and a similarity of 0.85."""
     found = near_duplicates.near_duplicates(read(spark, folder, "documents"), shingle=3, percent=85)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    scored = language_model.score_documents(read(spark, folder, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 7 != 2")
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
