@@ -22,7 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Documents whose language is recognised; those without any letter, or in doubt between languages, go."""
     model = language.learn_languages(docs)
     found = language.identify(F.col("text"), model, spark)
-    return docs.withColumn("_found", found).filter("_found.language != 'und' AND _found.score >= 0.5").select(*docs.columns)
+    return docs.filter((found["language"] != "und") & (found["score"] >= 0.5))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +37,8 @@ def unseen_in_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def private_values_replaced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with pseudonyms for personal values and the length of the new text."""
-    columns = {"text": F.col("_new.text")} | ({"n_chars": F.length("_new.text").cast("bigint")} if "n_chars" in docs.columns else {})
-    return docs.withColumn("_new", pseudonyms.pseudonymise(F.col("text"), pseudonym_key(spark))).withColumns(columns).select(*docs.columns)
+    text = pseudonyms.pseudonymise(F.col("text"), pseudonym_key(spark))["text"]
+    return docs.withColumns({"text": text} | ({"n_chars": F.length(text).cast("bigint")} if "n_chars" in docs.columns else {}))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _to_least(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """(node, component) for every node of the links; a component is named by its smallest node.
+    """(node, component) for every linked node but a component's smallest, by which it is named.
 
     Every round first moves each node's larger partners to its smallest one,
     then its smaller partners, which halves the distances and never gathers a
