@@ -35,7 +35,7 @@ def count_when(cond: Column) -> Column:
 
 def _floordiv(a: Column, b: Column) -> Column:
     """Exact floor division of non-negative longs ``a`` by positive ``b``."""
-    return ((a - a % b) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def round_ratio(

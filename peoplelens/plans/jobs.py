@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelens.operators import filters, governance, identity, integration, movement, periods, reports, summaries
+from peoplelens.operators import drift, filters, governance, identity, integration, movement, periods, reports, summaries
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import store_table
 
@@ -216,6 +216,18 @@ def period_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return periods.period_turnover(*_t(spark, folder, "employment", "fiscal_periods"))
 
 
+def rehire_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.rehire_turnover(*_t(spark, folder, "employment", "fiscal_periods"))
+
+
+def case_resolution_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.case_resolution_backlog(*_t(spark, folder, "case_register", "fiscal_periods"))
+
+
+def model_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.model_score_drift(*_t(spark, folder, "score_history"))
+
+
 # --- movement and backlog -------------------------------------------------------------------
 
 

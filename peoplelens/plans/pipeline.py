@@ -59,23 +59,30 @@ def integrate_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     identity matches flagged 'REVIEW' and kept.
     """
     h, b, a, c = (read_table(spark, folder, n) for n in ("hris_export", "id_bridge", "ats_export", "case_log"))
-    # The matched table is written once; the three outputs are read from it.
-    matched = store_table(integration.matched_sources(h, b, a), "_matched_sources")
+    # The matched rows feed three outputs. They hold names and emails, so they are kept for this job only.
+    matched = integration.matched_sources(h, b, a).persist(StorageLevel.DISK_ONLY)
     store_table(integration.data_quality_report(matched), "data_quality_report")
     store_table(integration.validation_summary(matched), "validation_summary")
     ready = integration.drop_identity(integration.attach_tickets(matched, b, c)).select(*integration.READY_COLUMNS)
-    return store_table(ready, "analytics_ready")
+    stored = store_table(ready, "analytics_ready")
+    matched.unpersist()
+    return stored
 
 
 def publish_anomalies(scored: DataFrame, run_date: str | None = None) -> DataFrame:
     """Store the department ``anomaly_flags`` and deliver each alert once per run date to the outbox."""
-    run_date = run_date or dt.date.today().isoformat()
     flags = store_table(anomaly.anomaly_flags(anomaly.department_signals(scored)), "anomaly_flags")
-    alerts = anomaly.anomaly_alerts(flags).withColumn("RunDate", F.lit(run_date))
-    append_new(alerts, "alert_outbox", ["RunDate", "department"])
+    deliver_alerts(flags, run_date or dt.date.today().isoformat())
     return flags
 
 
+def deliver_alerts(flags: DataFrame, run: str) -> DataFrame:
+    """Append one alert per flagged department to the ``alert_outbox``, once per run; return the run's alerts."""
+    alerts = anomaly.anomaly_alerts(flags)
+    append_new(alerts.withColumn("RunDate", F.lit(run)), "alert_outbox", ["RunDate", "department"])
+    return alerts
+
+
 def publish_executive_report(scored: DataFrame, flags: DataFrame) -> DataFrame:
     """Store the executive summary, the department breakdown and the restricted high-risk roster.
 

@@ -84,6 +84,20 @@ FISCAL_PERIODS = _struct(
     ("PeriodEnd", T.DateType()),
 )
 
+CASE_REGISTER = _struct(
+    ("CaseID", L),
+    ("TicketCategory", S),
+    ("OpenedAt", T.TimestampType()),
+    ("ClosedAt", T.TimestampType()),
+)
+
+SCORE_HISTORY = _struct(
+    ("EmployeeID", L),
+    ("RunDate", T.DateType()),
+    ("Department", S),
+    ("AttritionRiskScore", D),
+)
+
 # Table name -> declared schema, for every extract the library reads.
 TABLES: dict[str, T.StructType] = {
     "hris_export": HRIS,
@@ -93,6 +107,8 @@ TABLES: dict[str, T.StructType] = {
     "employment": EMPLOYMENT,
     "api_landing": API_LANDING,
     "fiscal_periods": FISCAL_PERIODS,
+    "case_register": CASE_REGISTER,
+    "score_history": SCORE_HISTORY,
 }
 
 HRIS_COLUMNS = HRIS.fieldNames()

@@ -1,15 +1,18 @@
 """Stored result tables.
 
 A stored table is Parquet under a shared root folder, registered in the
-session catalog as an external table of the same name.  Writing replaces
-the previous run's files in one overwrite; the returned DataFrame is read
-back from storage, so downstream stages start from the stored rows rather
-than recomputing the lineage (and survive lost executors).
+session catalog as an external table of the same name.  Every write goes to
+a folder of its own, and the table is the newest complete one: results read
+earlier stay readable, and a job that dies while writing loses nothing.  The
+returned DataFrame is read back from storage, so downstream stages start from
+the stored rows rather than recomputing the lineage (and survive lost
+executors).
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,25 +37,32 @@ def _register(spark: SparkSession, name: str, path: str, schema=None) -> None:
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
+def latest_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """The folder of the newest complete write of the table ``name``, if there is any."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    base = hadoop.Path(table_location(spark, name, root))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(base)] if fs.exists(base) else []
+    done = sorted(p.getName() for p in found if p.getName().startswith("write-") and fs.exists(hadoop.Path(p, "_SUCCESS")))
+    return os.path.join(table_location(spark, name, root), done[-1]) if done else None
+
+
 def store_table(df: DataFrame, name: str, root: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as the table ``name`` (replacing or appending) and return the stored rows."""
     spark = df.sparkSession
-    path = table_location(spark, name, root)
-    df.write.mode(mode).parquet(path)
+    path = latest_version(spark, name, root) if mode == "append" else None
+    path = path or os.path.join(table_location(spark, name, root), f"write-{time.time_ns():020d}")
+    df.write.mode("append").parquet(path)
     _register(spark, name, path, df.schema)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def read_stored(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, root))
+    return spark.read.parquet(latest_version(spark, name, root) or table_location(spark, name, root))
 
 
 def stored_exists(spark: SparkSession, name: str, root: str | None = None) -> bool:
-    path = table_location(spark, name, root)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    return latest_version(spark, name, root) is not None
 
 
 def append_new(df: DataFrame, name: str, keys: list[str], root: str | None = None) -> DataFrame:

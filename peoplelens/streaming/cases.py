@@ -32,7 +32,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """A file stream over the ``name`` extract files arriving in ``folder``.
 
     ``<folder>/<name>.parquet`` may be a directory of part files, or the
@@ -113,7 +113,7 @@ def stream_case_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
 def _folder_key(folder: str) -> str:
     import hashlib
 
-    return hashlib.sha256(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return hashlib.sha256((folder if "://" in folder else os.path.abspath(folder)).encode()).hexdigest()[:12]
 
 
 # --- restartable batch ingest ------------------------------------------------------------
@@ -147,41 +147,39 @@ def incremental_case_ingest(
     Each batch (one per ``unit`` of LoadedAt, monthly by default) is the
     range ``start <= LoadedAt < next start``, a predicate the Parquet scan
     pushes down, so a batch reads only its own row groups when the extract
-    arrives in load order.  It is written to its own folder, replacing any
-    partial copy a stopped run left, and only then committed with a marker
-    file under the ``progress`` folder.  A restart skips committed batches
-    and redoes at most the one in flight, so every source row lands exactly
-    once.  ``stop_after`` ends the run after that many new batches (to
-    resume later).  Returns the stored table, committed batches only.
+    arrives in load order.  It is written to its own folder and only then
+    committed with a marker file under the ``progress`` folder.  Folder and
+    marker carry the batch's row count in the source: a restart skips
+    committed batches, redoes the one in flight, and takes a batch in again
+    when rows have arrived in it since, so every source row lands exactly
+    once.  ``stop_after`` ends the run after that many new batches (to resume
+    later).  Returns the stored table, committed batches only.
     """
     spark = cases.sparkSession
-    # One row per batch start: bounded by the calendar, not by the rows.
-    starts = [
-        r["s"]
-        for r in cases.select(F.date_trunc(unit, "LoadedAt").alias("s")).where("s IS NOT NULL").distinct().orderBy("s").collect()
-    ]
+    # One row per batch: bounded by the calendar, not by the rows.
+    batches = cases.groupBy(F.date_trunc(unit, "LoadedAt").alias("start")).count().where("start IS NOT NULL").orderBy("start").collect()
     log = shared_dir(spark, "progress", progress)
     done = committed_batches(spark, log)
     root = shared_dir(spark, "tables", target)
-    written = 0
-    for i, start in enumerate(starts):
-        key = start.strftime("%Y%m%d%H%M%S")
-        if key in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        cond = F.col("LoadedAt") >= F.lit(start)
-        if i + 1 < len(starts):
-            cond = cond & (F.col("LoadedAt") < F.lit(starts[i + 1]))
-        cases.where(cond).write.mode("overwrite").parquet(os.path.join(root, f"batch={key}"))
-        commit_batch(spark, log, key)
-        done.add(key)
-        written += 1
-    committed = sorted(done)
-    if not committed:
+    stored, written = [], 0
+    for i, batch in enumerate(batches):
+        start = batch["start"].strftime("%Y%m%d%H%M%S")
+        key = f"{start}-{batch['count']}"
+        if key not in done:
+            if stop_after is not None and written >= stop_after:
+                earlier = [k for k in done if k.startswith(f"{start}-")]
+                stored += [max(earlier, key=lambda k: int(k.rsplit("-", 1)[1]))] if earlier else []
+                continue
+            cond = F.col("LoadedAt") >= F.lit(batch["start"])
+            if i + 1 < len(batches):
+                cond = cond & (F.col("LoadedAt") < F.lit(batches[i + 1]["start"]))
+            cases.where(cond).write.mode("overwrite").parquet(os.path.join(root, f"batch={key}"))
+            commit_batch(spark, log, key)
+            written += 1
+        stored.append(key)
+    if not stored:
         return spark.createDataFrame([], CASE_LOG)
-    paths = [os.path.join(root, f"batch={k}") for k in committed]
-    return spark.read.schema(CASE_LOG).parquet(*paths)
+    return spark.read.schema(CASE_LOG).parquet(*(os.path.join(root, f"batch={k}") for k in stored))
 
 
 STREAM_TICKET_SUMMARY_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import builders
 
 from peoplelens.functions.expressions import risk_segment
@@ -84,17 +86,15 @@ def test_zscores_need_two_departments_with_spread(spark):
 
 
 def test_known_department_zscores(spark):
-    # Department counts of a worked example whose z-scores are known.
-    depts = [("Engineering", 189, 42, 736), ("Finance", 146, 32, 588), ("Human Resources", 98, 12, 350),
-             ("News & Content", 630, 240, 3016), ("Sales", 407, 69, 1616)]
-    rows = [(d, n, l / n, 2.5, t / n, 0) for d, n, l, t in depts]
+    # Made up: two departments at one value and one three spreads above, so each z-score is 2 / sqrt(3).
+    rows = [("Care", 50, 0.1, 2.5, 1.0, 0), ("Lab", 20, 0.1, 2.5, 1.0, 0), ("Yard", 10, 0.4, 2.5, 4.0, 0)]
     signals = spark.createDataFrame(rows, "Department string, Headcount long, AttritionRate double, AvgEngagement double, AvgTickets double, HighRiskCount long")
     got = {r["Department"]: r for r in anomaly.anomaly_flags(signals).collect()}
-    assert round(got["News & Content"]["AttritionRate_z"], 6) == 1.623348
-    assert round(got["News & Content"]["AvgTickets_z"], 6) == 1.644436
-    assert [d for d, r in got.items() if r["AnomalyFlag"]] == ["News & Content"]
+    assert got["Yard"]["AttritionRate_z"] == pytest.approx(2 / 3**0.5)
+    assert got["Yard"]["AvgTickets_z"] == pytest.approx(2 / 3**0.5)
+    assert [d for d, r in got.items() if r["AnomalyFlag"]] == ["Yard"]
     alert = anomaly.anomaly_alerts(anomaly.anomaly_flags(signals)).first()
-    assert alert["message"] == "*** ALERT: News & Content — attrition 38.1% ***"
+    assert alert["message"] == "*** ALERT: Yard — attrition 40.0% ***"
 
 
 def test_small_groups_are_withheld(spark):

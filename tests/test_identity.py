@@ -12,16 +12,13 @@ from peoplelens.functions.similarity import name_similarity, token_ratio
 from peoplelens.operators import identity, integration
 from peoplelens.plans import jobs
 
-# Legal first names and their usual short forms, with the expected ratio.
+# Made-up pairs, each for one case, with the ratio worked out by hand.
 KNOWN_PAIRS = [
-    ("Robert", "Bob", Fraction(4, 9), "REVIEW"),
-    ("William", "Bill", Fraction(6, 11), "REVIEW"),
-    ("Richard", "Rick", Fraction(6, 11), "REVIEW"),
-    ("Elizabeth", "Liz", Fraction(6, 12), "REVIEW"),
-    ("Michael", "Mike", Fraction(6, 11), "REVIEW"),
-    ("Katherine", "Kate", Fraction(8, 13), "OK"),
-    ("Jennifer", "Jen", Fraction(6, 11), "REVIEW"),
-    ("Christopher", "Chris", Fraction(10, 16), "OK"),
+    ("Anabel", "Anne", Fraction(6, 10), "OK"),  # exactly at the limit
+    ("Anabell", "Anne", Fraction(6, 11), "REVIEW"),  # just below it
+    ("Ottto", "Otto", Fraction(8, 9), "OK"),  # a repeated letter
+    ("Nora", "Aron", Fraction(2, 8), "REVIEW"),  # the letters in reverse
+    ("Ivo", "Ulf", Fraction(0), "REVIEW"),  # nothing in common
 ]
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from peoplelens.operators.upsert import employee_upsert
 from peoplelens.plans import ingest, jobs
+from peoplelens.plans.pipeline import deliver_alerts
 from peoplelens.schemas import API_LANDING, CASE_LOG
 from peoplelens.sources import envelopes
 from peoplelens.sources.extracts import csv_round_trip
 from peoplelens.sources.jdbc import jdbc_round_trip
+from peoplelens.sources.tables import read_stored, store_table
 from peoplelens.streaming import cases as case_streams
 from peoplelens.streaming import employees as employee_streams
 
@@ -108,6 +110,38 @@ def test_incremental_ingest_resumes_without_loss_or_doubling(spark, odd):
         assert got.exceptAll(cases).count() == 0 and cases.exceptAll(got).count() == 0
 
 
+def test_incremental_ingest_takes_in_rows_that_arrive_later(spark):
+    # Made-up cases: a second one for a month that is already stored, and one for a new month.
+    row = lambda who, month: (who, "Pay", 1, 0, dt.datetime(2025, month, 2), dt.datetime(2025, month, 3))
+    first = spark.createDataFrame([row("a", 1), row("b", 2)], CASE_LOG)
+    case_streams.incremental_case_ingest(first, "t_late_store", "t_late_progress")
+    later = spark.createDataFrame([row("a", 1), row("a", 1), row("b", 2), row("c", 3)], CASE_LOG)
+    got = case_streams.incremental_case_ingest(later, "t_late_store", "t_late_progress")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, later.collect()))
+
+
+@pytest.mark.parametrize("body", ['{"total_records": 1, "data": "[1]"}', '{"total_records": 1, "data": [{"EmployeeID": 1}]} x', '{"data": {}}', "[]", "", '{"total_records": 1, "data": [{"Emp'])
+def test_unusable_bodies_are_quarantined_and_not_staged(spark, body):
+    # Made-up responses: records sent as text, stray text after the envelope, no array, no object, cut off.
+    now = dt.datetime(2025, 1, 1)
+    landing = spark.createDataFrame([(1, envelopes.HRIS_ENDPOINT, now.date(), now, 200, body)], API_LANDING)
+    assert [r["Reason"] for r in envelopes.landing_quarantine(landing).collect()] == ["malformed"]
+    assert envelopes.staged_employees(landing).count() == 0
+
+
+def test_an_earlier_result_stays_readable(spark):
+    first = store_table(spark.range(3), "t_versions")
+    second = store_table(spark.range(5), "t_versions")
+    assert (first.count(), second.count(), spark.table("t_versions").count()) == (3, 5, 5)
+
+
+def test_each_run_delivers_its_alerts_once(spark):
+    flags = spark.createDataFrame([("Yard", 10, 0.4, 4.0, True)], "Department string, Headcount long, AttritionRate double, AvgTickets double, AnomalyFlag boolean")
+    for run in ("t-run-1", "t-run-2", "t-run-2"):
+        deliver_alerts(flags, run)
+    assert read_stored(spark, "alert_outbox").where("RunDate LIKE 't-run-%'").count() == 2
+
+
 def test_csv_round_trip_keeps_spaces_nulls_and_microseconds(spark, scratch):
     # Made-up case rows for the test: padded and upper-case mailboxes, NULLs, quotes and commas.
     ts = dt.datetime(2025, 3, 4, 5, 6, 7, 123456)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from fractions import Fraction
+
 import pytest
 from conftest import check_against_sql
 
-from peoplelens.operators import reports
+from peoplelens.operators import drift, movement, periods, reports
 from peoplelens.plans import jobs
+from peoplelens.functions.expressions import round_ratio
+from peoplelens.schemas import EMPLOYMENT, FISCAL_PERIODS
 
 CASES = [
     ("turnover_overall", reports.TURNOVER_OVERALL_SQL),
@@ -31,6 +37,43 @@ def test_report_matches_sql(spark, request, name, sql, which):
     check_against_sql(getattr(jobs, name)(spark, folder), folder, sql, ordered=True)
 
 
+HISTORY = [
+    ("period_headcount", periods.PERIOD_HEADCOUNT_SQL),
+    ("period_turnover", periods.PERIOD_TURNOVER_SQL),
+    ("rehire_turnover", periods.REHIRE_TURNOVER_SQL),
+    ("case_resolution_backlog", movement.CASE_RESOLUTION_BACKLOG_SQL),
+    ("model_score_drift", drift.MODEL_SCORE_DRIFT_SQL),
+    ("hire_department_moves", movement.HIRE_DEPARTMENT_MOVES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", HISTORY, ids=[c[0] for c in HISTORY])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_history_matches_sql(spark, request, name, sql, which):
+    folder = request.getfixturevalue(which)
+    check_against_sql(getattr(jobs, name)(spark, folder), folder, sql)
+
+
+def test_overlapping_and_same_day_spells_count_each_person_once(spark):
+    # Made-up spells: two that overlap, one that ends on its first day, and a return on the day of leaving.
+    day = dt.date.fromisoformat
+    rows = [(1, "2025-01-01", "2025-03-01"), (1, "2025-02-01", None), (2, "2025-01-05", "2025-01-05"), (3, "2025-01-01", "2025-01-20"), (3, "2025-01-20", None)]
+    spells = spark.createDataFrame([(i, "Employee", day(a), b and day(b), "Voluntary" if b else None, None) for i, a, b in rows], EMPLOYMENT)
+    months = [(k, "month", day(a), day(b)) for k, (a, b) in enumerate([("2025-01-01", "2025-01-31"), ("2025-02-01", "2025-02-28"), ("2025-03-01", "2025-03-31")])]
+    calendar = spark.createDataFrame(months, FISCAL_PERIODS)
+    assert [r["Headcount"] for r in periods.period_headcount(spells, calendar).collect()] == [2, 2, 2]
+    assert [(r["Opening"], r["Closing"], r["Separations"]) for r in periods.period_turnover(spells, calendar).collect()] == [(0, 2, 2), (2, 2, 0), (2, 2, 1)]
+    groups = {(r["PeriodID"], r["HireGroup"]): r["Closing"] for r in periods.rehire_turnover(spells, calendar).collect()}
+    assert groups[0, "Rehire"] == 1 and groups[0, "First hire"] == 1
+
+
+def test_ratios_of_large_sums_are_exact(spark):
+    rows = [(10**13 + k * 7919, 10**6 + k * 104729) for k in range(300)]
+    got = spark.createDataFrame(rows, "n long, d long").select(round_ratio("n", "d", 2).alias("r")).collect()
+    for (n, d), r in zip(rows, got):
+        assert r["r"] == math.floor(Fraction(100 * n, d) + Fraction(1, 2)) / 100
+
+
 def test_headcounts_sum_to_rows(spark, medium):
     total = jobs.turnover_overall(spark, medium).first()["TotalEmployees"]
     for name in ("turnover_by_department", "turnover_by_tenure", "ticket_vs_attrition", "ticket_vs_attrition_corrected"):
