@@ -134,12 +134,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     signed = spread(rows, "id", result=per_text(lambda column: signatures(column, shingle), SIGNATURE)(F.col("text"))).persist(StorageLevel.DISK_ONLY)
     same = ["n_shingles", "sum", "mixed_sum"]
     sets = signed.filter("id IS NOT NULL AND n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"), F.first("bands").alias("bands")).persist(StorageLevel.DISK_ONLY)
-    texts = rows.join(sets.select(F.col("node").alias("id")), "id", "left_semi").withColumnRenamed("id", "node")
 
     # each bucket's members against its first document
     members = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size")).filter("size > 1")
     entries = members.join(buckets, "bucket").persist(StorageLevel.DISK_ONLY)
+    # only texts that share a bucket travel on
+    texts = rows.withColumnRenamed("id", "node").join(entries.select("node").distinct(), "node", "left_semi").persist(StorageLevel.DISK_ONLY)
     pairs = entries.filter("node != head").select("head", "node").distinct()
     copies = pairs.groupBy("head").agg(F.ceil(F.count("*") / _SHARE).alias("copies"))
     heads = copies.join(texts.select(F.col("node").alias("head"), F.col("text").alias("head_text")), "head").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -149,9 +150,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     # what is still apart within a bucket: members outside its largest component against all others
     named = entries.join(first.withColumnRenamed("component", "found"), "node", "left").withColumn("component", F.coalesce("found", "node"))
-    parts = named.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
-    parts = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"), F.max(F.struct("n", "component", "load"))["load"].alias("main_load"), F.sum("load").alias("load"))
-    parts = parts.filter("parts > 1").select("bucket", "main", F.ceil(F.col("load") / _LOAD).alias("blocks"), F.ceil((F.col("load") - F.col("main_load")) / _LOAD).alias("turns"))
+    parts = named.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    parts = parts.groupBy("bucket").agg(F.bit_xor("members").alias("members"), F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"), F.max(F.struct("n", "component", "load"))["load"].alias("main_load"), F.sum("load").alias("load"))
+    parts = parts.filter("parts > 1").dropDuplicates(["members", "load"])  # bands often agree on a bucket's members
+    parts = parts.select("bucket", "main", F.ceil(F.col("load") / _LOAD).alias("blocks"), F.ceil((F.col("load") - F.col("main_load")) / _LOAD).alias("turns"))
     apart = named.join(parts, "bucket").withColumn("probe", F.col("component") != F.col("main"))
     block, turn = F.pmod(F.xxhash64("node"), F.col("blocks")), F.pmod(F.xxhash64("node", F.lit(1)), F.col("turns"))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
