@@ -81,26 +81,3 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a CSV extract and read it back with the same schema."""
     csv_sink(df, path)
     return csv_source(df.sparkSession, path, df.schema)
-
-
-def save_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
-    """Store ``df`` as a catalog table and return the stored table."""
-    df.write.mode(mode).format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
-
-
-def load_tables(sources: dict[str, DataFrame], database: str | None = None) -> DataFrame:
-    """Replace each named table with its source, then count the stored rows.
-
-    Returns one row per table, ``Table, Rows``; the counts come from the
-    stored tables, so they prove what was written.
-    """
-    counts = None
-    for name, df in sources.items():
-        target = f"{database}.{name}" if database else name
-        stored = save_table(df, target)
-        one = stored.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(name).alias("Table"), "Rows")
-        counts = one if counts is None else counts.unionByName(one)
-    if counts is None:
-        raise ValueError("no sources given")
-    return counts
