@@ -33,24 +33,25 @@ def risk_by_tenure(scored: DataFrame) -> DataFrame:
     )
 
 
-def star_view(scored: DataFrame, flags: DataFrame, hire_sources: DataFrame) -> DataFrame:
+def star_view(scored: DataFrame, flags: DataFrame, hire_sources: DataFrame, details: tuple[str, ...] = ()) -> DataFrame:
     """The fact with its department's anomaly flag and its channel's attrition rate.
 
     ``scored`` needs ``EmployeeID, Department, HireSource, AttritionRiskScore,
     RiskSegment``; NULL keys match nothing, so the NULL-channel row of the
-    channel report never joins.
+    channel report never joins.  ``details`` names further columns to keep.
     """
     dept = flags.select("Department", "AnomalyFlag").where(F.col("Department").isNotNull())
     source = hire_sources.select("HireSource", F.col("AttritionRatePct").alias("SourceAttritionRatePct")).where(
         F.col("HireSource").isNotNull()
     )
     return (
-        scored.select("EmployeeID", "Department", "HireSource", "AttritionRiskScore", "RiskSegment")
+        scored.select("EmployeeID", "Department", *details, "HireSource", "AttritionRiskScore", "RiskSegment")
         .join(dept, "Department", "left")
         .join(source, "HireSource", "left")
         .select(
             "EmployeeID",
             "Department",
+            *details,
             "HireSource",
             "AttritionRiskScore",
             "RiskSegment",

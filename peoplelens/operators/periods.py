@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peoplelens.functions.expressions import count_when
 
-def _employee_spells(employment: DataFrame) -> DataFrame:
+def employee_spells(employment: DataFrame) -> DataFrame:
     """Spells of employees proper that do not end before they start."""
     return employment.where(
         (F.col("WorkerType") == "Employee")
@@ -21,7 +21,7 @@ def _employee_spells(employment: DataFrame) -> DataFrame:
     ).select("EmployeeID", "HireDate", "SeparationDate", "SeparationType", "Regretted")
 
 
-def _daily_changes(spells: DataFrame, *by: str) -> DataFrame:
+def daily_changes(spells: DataFrame, *by: str) -> DataFrame:
     """Per date (and group): the change in distinct people with an active spell, and the separations."""
     earlier = Window.partitionBy("EmployeeID", *by).orderBy("HireDate", "SeparationDate").rowsBetween(Window.unboundedPreceding, -1)
     end = F.coalesce("SeparationDate", F.lit("9999-12-31").cast("date"))
@@ -38,7 +38,7 @@ def _daily_changes(spells: DataFrame, *by: str) -> DataFrame:
     return heads.groupBy(*by, "e.Day").agg(F.sum("e.Change").alias("Change")).unionByName(left, allowMissingColumns=True)
 
 
-def _per_period(changes: DataFrame, periods: DataFrame, *by: str) -> DataFrame:
+def per_period(changes: DataFrame, periods: DataFrame, *by: str) -> DataFrame:
     """Opening and closing headcount and the separations of every period; both inputs are as short as the calendar."""
     day, inside = F.col("Day"), F.col("Day") >= F.col("PeriodStart")
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
@@ -51,13 +51,13 @@ def _per_period(changes: DataFrame, periods: DataFrame, *by: str) -> DataFrame:
 
 def period_headcount(employment: DataFrame, periods: DataFrame) -> DataFrame:
     """Employees (contractors, interns and unknown types excluded) active on each period's last day."""
-    counts = _per_period(_daily_changes(_employee_spells(employment)), periods).select("PeriodID", F.col("Closing").alias("Headcount"))
+    counts = per_period(daily_changes(employee_spells(employment)), periods).select("PeriodID", F.col("Closing").alias("Headcount"))
     return periods.select("PeriodID", "PeriodType", "PeriodStart", "PeriodEnd").join(counts, "PeriodID").orderBy("PeriodID")
 
 
 def period_turnover(employment: DataFrame, periods: DataFrame) -> DataFrame:
     """Separations over average headcount per period, split voluntary / involuntary / regretted."""
-    out = _per_period(_daily_changes(_employee_spells(employment)), periods)
+    out = per_period(daily_changes(employee_spells(employment)), periods)
     avg_hc = (F.col("Opening") + F.col("Closing")) / 2.0
     rates = {
         "TurnoverRate": "Separations",
@@ -76,13 +76,13 @@ def rehire_turnover(employment: DataFrame, periods: DataFrame) -> DataFrame:
     A spell is a rehire when an earlier one of the same employee, as an
     employee too, ended by its start; a change of worker type is none.
     """
-    spells = _employee_spells(employment)
+    spells = employee_spells(employment)
     before = Window.partitionBy("EmployeeID").orderBy("HireDate").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     history = F.collect_list(F.struct("HireDate", "SeparationDate")).over(before)
     again = F.exists(history, lambda s: (s["HireDate"] < F.col("HireDate")) & F.coalesce(s["SeparationDate"] <= F.col("HireDate"), F.lit(False)))
     spells = spells.withColumn("HireGroup", F.when(again, "Rehire").otherwise("First hire"))
     groups = periods.withColumn("HireGroup", F.explode(F.array(F.lit("First hire"), F.lit("Rehire"))))
-    found = _per_period(_daily_changes(spells, "HireGroup"), periods, "HireGroup")
+    found = per_period(daily_changes(spells, "HireGroup"), periods, "HireGroup")
     out = groups.select("PeriodID", "HireGroup").join(found, ["PeriodID", "HireGroup"], "left").fillna(0)
     average = (F.col("Opening") + F.col("Closing")) / 2.0
     return out.select("PeriodID", "HireGroup", "Opening", "Closing", "Separations", F.when(average > 0, F.col("Separations") / average).alias("TurnoverRate"))

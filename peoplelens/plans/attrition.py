@@ -53,14 +53,15 @@ def data_signature(spark: SparkSession, folder: str, names=READY_INPUTS) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
-def ready_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The analytics-ready table for ``folder``, built once and read back from storage."""
+def ready_table(spark: SparkSession, folder: str, integrated: DataFrame | None = None) -> DataFrame:
+    """The analytics-ready table for ``folder``, built once (or taken from ``integrated``) and read back from storage."""
     key = data_signature(spark, folder)
     root = shared_dir(spark, "model_inputs", key)
     path = os.path.join(root, "analytics_ready")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
-        ready = integration.analytics_ready(*(read_table(spark, folder, n) for n in READY_INPUTS))
-        ready.write.mode("overwrite").parquet(path)
+        if integrated is None:
+            integrated = integration.analytics_ready(*(read_table(spark, folder, n) for n in READY_INPUTS))
+        integrated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -166,18 +167,21 @@ def train_and_score_attrition(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("EmployeeID", "IsTest", "AttritionRiskScore", "RiskSegment")
 
 
-def explain_attrition_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Tree Shapley attributions of every held-out employee; stores importance and top drivers."""
+def attributions(spark: SparkSession, folder: str, held_out_only: bool = True) -> DataFrame:
+    """Tree Shapley attributions of the held-out employees, or of all."""
     fitted, path = fitted_model(spark, folder)
     gbt = fitted.stages[-1]
     stage_dirs = [d for d in _list_dir(spark, os.path.join(path, "stages")) if "GBT" in os.path.basename(d)]
     explainer = treeshap.load_explainer(spark, stage_dirs[0], list(gbt.treeWeights), len(FEATURES))
     prep = PipelineModel(stages=fitted.stages[:-1])
-    test = split_table(spark, folder).where(F.col("IsTest"))
-    inputs = prep.transform(test).select("EmployeeID", *model.feature_columns())
-    contributions = store_table(
-        treeshap.shap_values(inputs, explainer, "EmployeeID", model.feature_columns(), FEATURES), "shap_contributions"
-    )
+    rows = split_table(spark, folder).where(F.col("IsTest")) if held_out_only else model_features(spark, folder)
+    inputs = prep.transform(rows).select("EmployeeID", *model.feature_columns())
+    return treeshap.shap_values(inputs, explainer, "EmployeeID", model.feature_columns(), FEATURES)
+
+
+def explain_attrition_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributions of every held-out employee; stores importance and top drivers."""
+    contributions = store_table(attributions(spark, folder), "shap_contributions")
     importance = store_table(drivers.shap_importance(contributions), "shap_feature_importance")
     store_table(drivers.top_drivers(importance, n=5), "top_drivers")
     return contributions

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelens.operators import drift, filters, governance, identity, integration, movement, periods, reports, summaries
+from peoplelens.operators import backtest, drift, filters, governance, identity, integration, movement, periods, reconcile, reports, scorecard, summaries
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import store_table
 
@@ -228,6 +228,20 @@ def model_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.model_score_drift(*_t(spark, folder, "score_history"))
 
 
+def risk_score_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.risk_score_backtest(*_t(spark, folder, "score_history", "employment"))
+
+
+def department_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return scorecard.department_scorecard(*_t(spark, folder, "hris_export", "employment", "id_bridge", "case_log", "fiscal_periods"))
+
+
+def reconcile_people_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Records on which the people systems disagree; stored as ``people_source_issues``."""
+    issues = reconcile.reconcile_people_sources(*_t(spark, folder, "hris_export", "id_bridge", "ats_export", "employment"))
+    return store_table(issues, "people_source_issues")
+
+
 # --- movement and backlog -------------------------------------------------------------------
 
 

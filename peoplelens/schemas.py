@@ -108,6 +108,7 @@ TABLES: dict[str, T.StructType] = {
     "api_landing": API_LANDING,
     "fiscal_periods": FISCAL_PERIODS,
     "case_register": CASE_REGISTER,
+    "case_landing": API_LANDING,
     "score_history": SCORE_HISTORY,
 }
 

@@ -31,14 +31,20 @@ def test_load_source_tables_replaces_each_table(spark, small):
         assert rows == spark.read.parquet(os.path.join(small, f"{table}.parquet")).count()
 
 
-def test_nightly_refresh_resumes_after_a_stop(spark, small):
+def test_nightly_refresh_resumes_after_a_stop(spark, small, odd):
     run = "2099-01-01"
     partial = nightly.nightly_refresh(spark, small, run_date=run, stop_after=4).collect()
     assert [r["Stage"] for r in partial] == [s for s, _ in nightly._stages(spark, small, run)][:4]
+    # Another folder's tables replace this run's between the stop and the restart.
+    pipeline.load_source_tables(spark, odd)
+    pipeline.integrate_and_validate(spark, odd)
     full = nightly.nightly_refresh(spark, small, run_date=run).collect()
     assert [r["Position"] for r in full] == list(range(1, 10))
     log = read_stored(spark, nightly.LOG).where((F.col("RunDate") == run) & (F.col("Source") == os.path.abspath(small)))
-    assert log.count() == 9
+    assert log.select("Stage").distinct().count() == 9
+    for table in ("hris_export", "analytics_ready"):
+        here = spark.read.parquet(os.path.join(small, "hris_export.parquet")).select("EmployeeID")
+        assert read_stored(spark, table).select("EmployeeID").exceptAll(here).isEmpty()
     outbox = read_stored(spark, "alert_outbox").where(F.col("RunDate") == run)
     alerts = outbox.count()
     flagged = read_stored(spark, "anomaly_flags").where("AnomalyFlag").count()
