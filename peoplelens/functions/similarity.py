@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import sys
 from difflib import SequenceMatcher
+from functools import cache
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,15 +47,17 @@ def name_similarity(left: str | None, right: str | None) -> float:
 
 
 @F.pandas_udf(T.DoubleType())
-def first_name_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Arrow-batched first-name similarity; repeated pairs are scored once per batch."""
-    memo: dict[tuple[str | None, str | None], float] = {}
-    out = []
-    for a, b in zip(left.tolist(), right.tolist()):
-        key = (a, b)
-        v = memo.get(key)
-        if v is None:
-            v = name_similarity(a, b)
-            memo[key] = v
-        out.append(v)
-    return pd.Series(out, dtype="float64")
+def scored_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Arrow-batched first-name similarity, 0.0 where a name is missing; repeated pairs are scored once per batch."""
+    score = cache(name_similarity)
+    out = pd.Series(0.0, index=left.index)
+    both = left.notna() & right.notna()
+    out[both] = [score(a, b) for a, b in zip(left[both], right[both])]
+    return out
+
+
+def first_name_similarity(left: Column, right: Column) -> Column:
+    """Similarity of the first tokens of two name columns; only names whose tokens differ reach Python."""
+    token = lambda name: F.regexp_extract(F.lower(name), r"^\s*(\S*)", 1)
+    same = F.coalesce((token(left) == token(right)) & token(left).rlike(r"\p{L}"), F.lit(False))
+    return F.when(same, F.lit(1.0)).otherwise(scored_similarity(F.when(~same, left), F.when(~same, right)))

@@ -128,7 +128,7 @@ def name_match(df: DataFrame, left: str = "TrueName", right: str = "CandidateNam
     name is missing or blank.  Scoring runs in Arrow batches inside the
     same stage as the join output, so it adds no shuffle.
     """
-    score = F.coalesce(first_name_similarity(F.col(left), F.col(right)), F.lit(0.0))
+    score = first_name_similarity(F.col(left), F.col(right))
     return df.withColumn("NameMatchScore", score).withColumn(
         "MatchStatus", F.when(F.col("NameMatchScore") >= threshold, F.lit("OK")).otherwise(F.lit("REVIEW"))
     )

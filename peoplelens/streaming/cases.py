@@ -1,10 +1,9 @@
 """Case-log streams: running mailbox totals, daily volumes and incremental ingest.
 
 The streaming jobs read the case extract as a file stream, keep their
-aggregation state in a checkpoint under the shared folder, and publish the
-complete result table from ``foreachBatch`` on every micro-batch.  Because
-each publication rewrites the table from the checkpointed state, replaying
-a batch after a restart rewrites the same rows: nothing is lost or doubled.
+aggregation state in a checkpoint under the shared folder, and write the rows
+that a micro-batch changed from ``foreachBatch``.  Replaying a batch after a
+restart rewrites the same rows in the same place: nothing is lost or doubled.
 
 Daily volumes keep one state row per (day, category), a number bounded by
 the calendar rather than by the rows, so no watermark drops late arrivals:
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from peoplelens.functions.expressions import count_when
 from peoplelens.schemas import CASE_LOG
 from peoplelens.session import shared_dir
-from peoplelens.sources.tables import read_stored, store_table
+from peoplelens.sources.tables import table_location
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -46,21 +45,31 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def publish_complete(result: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Run a streaming aggregation until its input is drained, republishing ``table`` each batch."""
+def publish_changes(result: DataFrame, keys: list[str], table: str, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregation until its input is drained; the latest row of every key.
+
+    Each batch adds the rows that it changed to ``table``, in a folder of its
+    own that a replay of the batch overwrites.
+    """
+    spark = result.sparkSession
+    changes = table_location(spark, table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store_table(batch, table)
+        batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
     query = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_stored(result.sparkSession, table)
+    if not _is_dir(spark, changes):
+        return spark.createDataFrame([], result.schema)
+    stored = spark.read.schema(T.StructType([*result.schema, T.StructField("batch", T.LongType())])).parquet(changes)
+    values = F.struct(*(c for c in result.columns if c not in keys))
+    return stored.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest")).select(*keys, "_latest.*").select(*result.columns)
 
 
 def mailbox_summary(cases: DataFrame) -> DataFrame:
@@ -98,16 +107,16 @@ def stream_ticket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mailbox totals maintained from the arriving case rows."""
     stream = file_stream(spark, folder, "case_log", CASE_LOG)
     key = _folder_key(folder)
-    checkpoint = shared_dir(spark, "streams", "ticket_summary", key)
-    return publish_complete(mailbox_summary(stream), f"stream_ticket_summary_{key}", checkpoint)
+    checkpoint = shared_dir(spark, "streams", "ticket_summary_changes", key)
+    return publish_changes(mailbox_summary(stream), ["Email"], f"stream_ticket_summary_changes_{key}", checkpoint)
 
 
 def stream_case_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per opening day and category maintained from the arriving case rows."""
     stream = file_stream(spark, folder, "case_log", CASE_LOG)
     key = _folder_key(folder)
-    checkpoint = shared_dir(spark, "streams", "case_volume_daily", key)
-    return publish_complete(daily_volume(stream), f"stream_case_volume_daily_{key}", checkpoint)
+    checkpoint = shared_dir(spark, "streams", "case_volume_changes", key)
+    return publish_changes(daily_volume(stream), ["Day", "TicketCategory"], f"stream_case_volume_changes_{key}", checkpoint)
 
 
 def _folder_key(folder: str) -> str:

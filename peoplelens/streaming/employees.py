@@ -20,7 +20,7 @@ from peoplelens.sources.extracts import read_table
 from peoplelens.session import shared_dir
 from peoplelens.sources.envelopes import HRIS_ENDPOINT, _record_type, classify_responses
 from peoplelens.sources.tables import store_table, table_location
-from peoplelens.streaming.cases import _folder_key, file_stream, publish_complete
+from peoplelens.streaming.cases import _folder_key, file_stream, publish_changes
 
 
 def accepted_employee_records(landing: DataFrame) -> DataFrame:
@@ -65,10 +65,11 @@ def stream_employee_upsert(spark: SparkSession, folder: str) -> DataFrame:
         .trigger(availableNow=True)
         .start()
     )
-    state = publish_complete(
+    state = publish_changes(
         employee_state(accepted_employee_records(landing)),
-        f"stream_employee_state_{key}",
-        shared_dir(spark, "streams", "employee_state", key),
+        ["EmployeeID"],
+        f"stream_employee_changes_{key}",
+        shared_dir(spark, "streams", "employee_changes", key),
     )
     quarantine.awaitTermination()
     current = read_table(spark, folder, "hris_export")
