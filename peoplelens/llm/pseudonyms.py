@@ -36,6 +36,17 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\d(?:[ .-]\d\d){4})(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}(?P<wide>[ -])\d{6}(?P=wide)\d{5})(?![\w-])",
 }
+#: Characters in an account number, by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
@@ -105,13 +116,34 @@ def _ip(found: str, key: bytes) -> str | None:
     return ".".join(map(str, value.to_bytes(4)))
 
 
-def _iban(found: str, key: bytes) -> str | None:
+def _iban_rest(plain: str) -> int:
+    """What an account number leaves when divided by 97; 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _is_iban(found: str) -> bool:
     plain = found.replace(" ", "")
-    checked = lambda s: int("".join(str(int(c, 36)) for c in s[4:] + s[:4])) % 97
-    if not 15 <= len(plain) <= 34 or checked(plain) != 1:
+    return 15 <= len(plain) <= 34 and _iban_rest(plain) == 1
+
+
+def _account(found: str) -> str:
+    """The account number at the beginning of ``found``, without upper-case words or numbers that follow it.
+
+    It has its country's size.  If no group ends there, it is the longest valid
+    run of groups, or else the first group alone, so that the others are still
+    searched for personal values.
+    """
+    runs = [found[: group.end()] for group in re.finditer("[^ ]+", found)]
+    sized = (run for run in runs if len(run.replace(" ", "")) == IBAN_SIZES.get(found[:2]))
+    return next(sized, None) or next(filter(_is_iban, reversed(runs)), runs[0])
+
+
+def _iban(found: str, key: bytes) -> str | None:
+    if not _is_iban(found):
         return None
+    plain = found.replace(" ", "")
     account = refill(plain[4:], permute_digits(re.sub(r"\D", "", plain[4:]), key, "iban"))
-    plain = iter(f"{plain[:2]}{98 - checked(plain[:2] + '00' + account):02}{account}")
+    plain = iter(f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + account):02}{account}")
     return "".join(c if c == " " else next(plain) for c in found)
 
 
@@ -188,20 +220,21 @@ REPLACE = {"card": _card, "ssn": _ssn, "phone": _phone, "ip": _ip, "iban": _iban
 def replace(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms for its personal values, and the kind of each value replaced."""
     kinds: list[str] = []
-
-    def one(found: re.Match) -> str:
+    parts: list[str] = []
+    at = 0
+    while found := FIND.search(text, at):
         kind = next(k for k in PATTERNS if found[k] is not None)
+        old = _account(found[0]) if kind == "iban" else found[0]
         if kind == "secret":
             value = found["secret_value"]
-            new = found[0][: -len(value)] + _characters(value, key, "secret")
+            new = old[: -len(value)] + _characters(value, key, "secret")
         else:
-            new = REPLACE[kind](found[0], key)
-        if new is None:
-            return found[0]
-        kinds.append(kind.removeprefix("iso_"))
-        return new
-
-    return FIND.sub(one, text), kinds
+            new = REPLACE[kind](old, key)
+        parts += [text[at : found.start()], old if new is None else new]
+        at = found.start() + len(old)
+        if new is not None:
+            kinds.append(kind.removeprefix("iso_"))
+    return "".join(parts) + text[at:], kinds
 
 
 def _replace_all(column: pa.Array, key: bytes) -> pa.Array:
