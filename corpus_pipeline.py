@@ -19,8 +19,14 @@ from peoplelens.session import shared_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised; those without any letter, or in doubt between languages, go."""
+    """Documents whose language is recognised; those without any letter, or in doubt between languages, go.
+
+    Where no document has a language label, there is nothing to recognise one
+    by, and every document with a letter stays.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify(F.col("text"), model, spark)
     return docs.filter((found["language"] != "und") & (found["score"] >= 0.5))
 
