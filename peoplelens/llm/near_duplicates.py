@@ -169,6 +169,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def remove_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents, with all their columns, without those that a group's smallest id stands for."""
-    gone = near_duplicates(docs, key, text, **options).filter(F.col(key) != F.col("component")).select(F.col(key)).distinct()
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    """The documents, with all their columns, without those that a group's smallest id stands for.
+
+    Where rows share an id, each of their texts counts as a document of its own
+    under a number made from both, and equal texts as one.
+    """
+    numbered, number = docs, key
+    shared = docs.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
+    if not shared.isEmpty():
+        number = "_number"
+        alone = docs.join(shared, key, "left_anti").withColumn(number, F.col(key).cast("bigint"))
+        again = docs.join(shared, key, "left_semi").dropDuplicates([key, text]).withColumn(number, F.xxhash64(key, text))
+        numbered = alone.unionByName(again)
+    gone = near_duplicates(numbered, number, text, **options).filter(F.col(number) != F.col("component")).select(number).distinct()
+    return numbered.join(gone, number, "left_anti").select(*docs.columns)
