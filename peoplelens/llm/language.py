@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peoplelens.llm.frames import per_text
-from peoplelens.llm.words import NON_ALPHA, Words, cut_words
+from peoplelens.llm.words import NON_ALPHA, Words, cut_words, mix
 
-#: Pieces of up to eight bytes are used, so that a piece fits one 64-bit number.
-PIECE_BYTES = 8
+#: Size of the vocabulary's longest piece.
+PIECE_BYTES = 33
 #: Labelled documents per language that the distributions are learned from.
 DOCS_PER_LANGUAGE = 1500
 ROUNDS = 3
@@ -39,14 +39,48 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place of ``data`` as one number, with zeros after the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))
+
+
+def _numbers(eight: np.ndarray, at: np.ndarray, size: int, spaced: bool = False) -> np.ndarray:
+    """A number for the ``size`` bytes from each place: the bytes themselves, or a hash of more than eight.
+
+    If ``spaced``, a space stands for the first byte.
+    """
+    key = eight[at]
+    if spaced:
+        key = (key & ~np.uint64(255)) | np.uint64(32)
+    if size <= 8:
+        return key & np.uint64((1 << (8 * size)) - 1)
+    key = mix(key ^ np.uint64(size << 56))
+    for k in [*range(8, size - 8, 8), size - 8]:
+        key = mix(key ^ eight[at + k])
+    return key
+
+
+def piece_numbers(pieces: list[bytes]) -> np.ndarray:
+    """The 64-bit number by which each piece is looked up."""
+    sizes = np.array([len(p) for p in pieces])
+    eight, at = _eights(np.frombuffer(b"".join(pieces), np.uint8)), np.cumsum(sizes) - sizes
+    out = np.zeros(len(pieces), np.uint64)
+    for size in np.unique(sizes):
+        out[sizes == size] = _numbers(eight, at[sizes == size], int(size))
+    return out
+
+
 @cache
 def vocabulary(path: str) -> np.ndarray:
     """The pieces that can be part of a lower-case word with the space before it, as sorted 64-bit numbers."""
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines}
     pieces |= {bytes([b]) for b in range(256)}
-    fits = [p for p in pieces if len(p) <= PIECE_BYTES and not NON_ALPHA[list(p[1:] if p[:1] == b" " else p)].any()]
-    return np.unique(np.array([int.from_bytes(p, "little") for p in fits], dtype=np.uint64))
+    fits = [p for p in pieces if not NON_ALPHA[list(p[1:] if p[:1] == b" " else p)].any()]
+    if max(map(len, fits)) > PIECE_BYTES:
+        raise ValueError(f"{path} has pieces of more than {PIECE_BYTES} bytes")
+    return np.unique(piece_numbers(fits))
 
 
 @dataclass
@@ -65,16 +99,12 @@ class Lattice:
 
     def steps(self, words: Words, chosen: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(end, length, rows, piece numbers) for every end from 1 up; ``chosen`` words must come longest first."""
-        padded = np.concatenate([np.full(1, 32, np.uint8), words.data, np.zeros(8, np.uint8)])
-        eight = np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))
+        eight = _eights(np.concatenate([np.full(1, 32, np.uint8), words.data]))
         at, size = words.start[chosen], words.end[chosen] - words.start[chosen] + 1
         for end in range(1, int(size.max(initial=0)) + 1):
             live = int(np.searchsorted(-size, -end, side="right"))
             for length in range(1, min(end, PIECE_BYTES) + 1):
-                keys = eight[at[:live] + (end - length)]
-                if end == length:
-                    keys = (keys & ~np.uint64(255)) | np.uint64(32)
-                keys = keys & np.uint64((1 << (8 * length)) - 1)
+                keys = _numbers(eight, at[:live] + (end - length), length, spaced=end == length)
                 rows = np.flatnonzero(self.bits[self._slot(keys)])
                 place = np.minimum(np.searchsorted(self.pieces, keys[rows]), len(self.pieces) - 1)
                 known = self.pieces[place] == keys[rows]
@@ -83,19 +113,19 @@ class Lattice:
 
     def log_likelihood(self, words: Words, chosen: np.ndarray, p: np.ndarray) -> np.ndarray:
         """Log probability of each chosen word (longest first) under each column of ``p``, over all segmentations."""
-        turn = PIECE_BYTES + 1
+        size = words.end[chosen] - words.start[chosen] + 1
+        turn = min(PIECE_BYTES, int(size.max(initial=0))) + 1
         ring = np.zeros((turn, len(chosen), p.shape[1]))
         ring[0] = 1
-        scale, out = np.zeros((len(chosen), 1)), np.zeros((len(chosen), p.shape[1]))
-        size = words.end[chosen] - words.start[chosen] + 1
+        scale, out = np.zeros((2, len(chosen), p.shape[1]))
         now = 0
         for end, length, rows, pieces in self.steps(words, chosen):
             if end != now:
-                if now and now % 16 == 0:  # long words would underflow
-                    live = size >= end
-                    most = ring[now % turn, live].max(axis=1, keepdims=True)
-                    ring[:, live] /= most
-                    scale[live] += np.log(most)
+                if now and now % 8 == 0:  # long words would underflow, and what a long piece goes back to overflow
+                    live = int(np.searchsorted(-size, -end, side="right"))
+                    unit = ring[now % turn, :live] * 1e150
+                    ring[:, :live] /= unit
+                    scale[:live] += np.log(unit)
                 now = end
                 ring[end % turn] = 0
             ring[end % turn, rows] += ring[(end - length) % turn, rows] * p[pieces]
