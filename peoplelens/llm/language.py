@@ -3,8 +3,10 @@
 Each language has a unigram distribution over the pieces of a fixed public
 vocabulary.  A word's probability is the sum over every way to cut it into
 pieces, found with the forward algorithm; a text's is the product over its
-words.  The distributions are learned by expectation maximisation from the
-word counts of a bounded sample of labelled documents.
+words.  A word is a run of letters in any script; where a script has no spaces,
+a run of more than LONGEST bytes counts as several words.  The distributions
+are learned by expectation maximisation from the word counts of a bounded
+sample of labelled documents.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peoplelens.llm.frames import per_text
+from peoplelens.llm.memo import ranges
 from peoplelens.llm.words import NON_ALPHA, Words, cut_words, mix
 
 #: Size of the vocabulary's longest piece.
@@ -29,9 +32,12 @@ PIECE_BYTES = 33
 #: Labelled documents per language that the distributions are learned from.
 DOCS_PER_LANGUAGE = 1500
 ROUNDS = 3
-#: Words whose lattices are walked at a time.
-_CHUNK = 40_000
-_SLICE = 16 << 20
+#: Bytes of a word at most; a longer run of letters is several words.
+LONGEST = 1024
+#: Numbers in the lattices that are walked at a time, over all languages.
+_CELLS = 4_000_000
+#: Everything between words, as a Java regular expression.
+BETWEEN = r"[^\p{L}\p{M}]+"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -152,10 +158,30 @@ class Lattice:
         return out
 
 
-def _longest_first(words: Words, chosen: np.ndarray) -> Iterator[np.ndarray]:
-    order = chosen[np.argsort(words.start[chosen] - words.end[chosen], kind="stable")]
-    for k in range(0, len(order), _CHUNK):
-        yield order[k : k + _CHUNK]
+def letter_words(column: pa.Array) -> Words:
+    """The words of each text; a run of more than LONGEST bytes is cut between characters."""
+    words = cut_words(column, NON_ALPHA)
+    parts = -(-(words.end - words.start) // LONGEST)
+    if parts.max(initial=1) == 1:
+        return words
+    first = np.concatenate([[0], np.cumsum(parts)])
+    start = np.repeat(words.start, parts) + (np.arange(first[-1]) - np.repeat(first[:-1], parts)) * LONGEST
+    for _ in range(3):
+        start -= (words.data[start] & 0xC0) == 0x80
+    end = np.append(start[1:], 0)
+    end[first[1:] - 1] = words.end
+    return Words(words.data, start, end, first[words.first])
+
+
+def _longest_first(words: Words, chosen: np.ndarray, columns: int = 1) -> Iterator[np.ndarray]:
+    """The chosen words in groups whose lattices fit into _CELLS numbers for each of ``columns`` distributions."""
+    size = words.end[chosen] - words.start[chosen] + 2
+    order = np.argsort(-size, kind="stable")
+    at = 0
+    while at < len(order):
+        some = order[at : at + max(1, _CELLS // (columns * int(size[order[at]])))]
+        yield chosen[some]
+        at += len(some)
 
 
 @dataclass
@@ -168,13 +194,20 @@ class LanguageModel:
 
     def log_likelihood(self, column: pa.Array) -> np.ndarray:
         """Log probability of each lower-case text under each language."""
-        words = cut_words(column, NON_ALPHA)
+        words = letter_words(column)
         _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        lattice, scores, p = Lattice(self.pieces), np.zeros((len(words.start), len(self.languages))), np.exp(self.log_p)
-        for some in _longest_first(words, first):
-            scores[some] = lattice.log_likelihood(words, some, p)
-        scores = scores[first][which]
-        return np.stack([np.bincount(words.text_of, scores[:, k], len(column)) for k in range(len(self.languages))], axis=1)
+        places = words.text_of[np.argsort(which, kind="stable")]  # the texts of each distinct word's places
+        begin = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(first)))])
+        lattice, out, p = Lattice(self.pieces), np.zeros((len(column), len(self.languages))), np.exp(self.log_p)
+        number = np.zeros(len(words.start), np.int64)
+        number[first] = np.arange(len(first))
+        for some in _longest_first(words, first, len(self.languages)):
+            scores, own = lattice.log_likelihood(words, some, p), number[some]
+            times = begin[own + 1] - begin[own]
+            texts = places[ranges(begin[own], times)]
+            for k in range(len(self.languages)):
+                out[:, k] += np.bincount(texts, np.repeat(scores[:, k], times), len(column))
+        return out
 
     def predict(self, column: pa.Array) -> pa.Array:
         """The likeliest language of each lower-case text and its share of the probability."""
@@ -201,7 +234,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     share = F.element_at(F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k])))), F.col("lang"))
     counts = (
         labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-        .select("lang", F.explode(F.split("text", r"[^\p{L}\p{M}]+")).alias("word"))
+        .select("lang", F.explode(F.split("text", BETWEEN)).alias("word"))
         .filter("word != ''")
         .groupBy("lang", "word")
         .agg(F.count("*").cast("double").alias("n"))
@@ -215,7 +248,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             lattice = Lattice(vocabulary(path))
             for batch in batches:
                 for name, part in batch.groupby("lang"):
-                    words = cut_words(pa.array(part["word"], pa.large_string()), NON_ALPHA)
+                    words = letter_words(pa.array(part["word"], pa.large_string()))
                     weight = part["n"].to_numpy()[words.text_of]
                     out = np.zeros(len(lattice.pieces))
                     for some in _longest_first(words, np.arange(len(words.start))):
@@ -241,5 +274,5 @@ def identify(text: Column, model: LanguageModel, spark) -> Column:
     if not model.languages:
         return nothing
     shared = spark.sparkContext.broadcast(model)
-    found = per_text(lambda column: shared.value.predict(column), "struct<language: string, score: double>", _SLICE)(F.lower(text))
+    found = per_text(lambda column: shared.value.predict(column), "struct<language: string, score: double>")(F.regexp_replace(F.lower(text), BETWEEN, " "))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(nothing)
