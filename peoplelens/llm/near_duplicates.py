@@ -177,7 +177,7 @@ def remove_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "te
     numbered, number = docs, key
     shared = docs.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
     if not shared.isEmpty():
-        number = "_number"
+        number = next(name for name in map("_number{}".format, range(len(docs.columns) + 1)) if name not in docs.columns)
         alone = docs.join(shared, key, "left_anti").withColumn(number, F.col(key).cast("bigint"))
         again = docs.join(shared, key, "left_semi").dropDuplicates([key, text]).withColumn(number, F.xxhash64(key, text))
         numbered = alone.unionByName(again)

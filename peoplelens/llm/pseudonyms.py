@@ -47,6 +47,10 @@ IBAN_SIZES = {
     }.items()
     for country in countries.split()
 }
+#: Telephone country codes of two digits; 1 and 7 stand alone, all others have three.
+TWO_DIGIT_COUNTRIES = set(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
@@ -99,13 +103,19 @@ def _ssn(found: str, key: bytes) -> str | None:
     return refill(found, permute_digits(digits, key, "ssn", valid)) if valid(digits) else None
 
 
+def _country(digits: str) -> str:
+    """The country code that an international number begins with; no code is the beginning of another."""
+    size = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_COUNTRIES else 3
+    return digits[:size]
+
+
 def _phone(found: str, key: bytes) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|", found)[0]
-    rest = found[len(country) :]
-    digits = re.sub(r"\D", "", rest)
-    if not 7 <= len(digits) <= 15 - len(country):
+    digits = re.sub(r"\D", "", found)
+    country = _country(digits) if found[0] == "+" else ""
+    rest = digits[len(country) :]
+    if not 7 <= len(rest) <= 15 - len(country):
         return None
-    return country + refill(rest, permute_digits(digits, key, "phone"))
+    return refill(found, country + permute_digits(rest, key, "phone"))
 
 
 def _ip(found: str, key: bytes) -> str | None:
