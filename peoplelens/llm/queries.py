@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplelens.llm import bpe, decontaminate, language, language_model, licenses, near_duplicates, neighbours, pseudonyms, quality, token_counts
+from peoplelens.llm import bpe, decontaminate, language, language_model, licenses, near_duplicates, neighbours, pseudonyms, quality, repetition, token_counts
 from peoplelens.llm.frames import fold, per_text, read, spread
 
 
@@ -116,3 +116,22 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from six sevenths of them."""
     scored = language_model.score_documents(read(spark, folder, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 7 != 2")
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: how many, the one with most periods, and digests of all runs and of the text without them."""
+    found = spread(docs, "doc_id", result=repetition.periodic_runs(F.col("text")))
+    # the first of those whose length is the greatest multiple of their period, compared as whole numbers
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    most = F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    lines = F.transform("runs", lambda run: F.concat(line(run), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.*",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
