@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplelens.llm import bpe, decontaminate, language, language_model, licenses, near_duplicates, neighbours, pseudonyms, quality, repetition, token_counts
+from peoplelens.llm import bpe, decontaminate, language, language_model, licenses, near_duplicates, neighbours, pseudonyms, quality, repetition, token_counts, warc
 from peoplelens.llm.frames import fold, per_text, read, spread
+from peoplelens.session import shared_dir
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +137,10 @@ def repetition_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as its archive record tells it, after all pages were written into packages in the shared folder."""
+    packages = warc.write_packages(read(spark, folder, "pages"), shared_dir(spark, "web_archives", uuid.uuid4().hex))
+    page = lambda name: F.substring_index(name, ":", -1).try_cast("bigint")
+    return warc.read_packages(packages).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
