@@ -12,8 +12,23 @@ def risk_score_backtest(history: DataFrame, employment: DataFrame, as_of: str =
     """Per run and risk segment: employees scored, those who resigned within ``months``, their share and the mean score.
 
     Only runs whose following ``months`` are over by ``as_of`` count, and only
-    people employed on the run date with a score in (0, 1].  An employee's few
-    spells travel as one list, so each counts once per run.
+    people employed on the run date with a score in (0, 1].
+    """
+    counted = scored_staff(history, employment, months).where(F.col("Horizon") <= F.to_date(F.lit(as_of)))
+    left = F.col("Resigned")
+    return counted.groupBy("RunDate", risk_segment("AttritionRiskScore").alias("RiskSegment")).agg(
+        F.count(F.lit(1)).alias("Employees"),
+        F.count_if(left).alias("Leavers"),
+        F.avg(left.cast("double")).alias("LeaverRate"),
+        F.avg("AttritionRiskScore").alias("MeanScore"),
+    )
+
+
+def scored_staff(history: DataFrame, employment: DataFrame, months: int = 6) -> DataFrame:
+    """Archived scores of people employed on the run date, and whether they ``Resigned`` by the ``Horizon`` ``months`` later.
+
+    Scores outside (0, 1] don't count.  An employee's few spells travel as one
+    list, so each score stays one row.
     """
     spells = employment.where("WorkerType = 'Employee'").groupBy("EmployeeID").agg(
         F.collect_list(F.struct("HireDate", "SeparationDate", "SeparationType")).alias("spells")
@@ -21,14 +36,9 @@ def risk_score_backtest(history: DataFrame, employment: DataFrame, as_of: str =
     run, horizon, score = F.col("RunDate"), F.add_months("RunDate", months), F.col("AttritionRiskScore")
     active = lambda s: (s["HireDate"] <= run) & (s["SeparationDate"].isNull() | (s["SeparationDate"] > run))
     resigned = lambda s: F.coalesce((s["SeparationType"] == "Voluntary") & (s["SeparationDate"] <= horizon), F.lit(False))
-    scored = history.where((horizon <= F.to_date(F.lit(as_of))) & (score > 0) & (score <= 1))
+    scored = history.where((score > 0) & (score <= 1))
     counted = scored.join(spells, "EmployeeID").withColumn("spells", F.filter("spells", active)).where(F.size("spells") > 0)
-    return counted.groupBy("RunDate", risk_segment(score).alias("RiskSegment")).agg(
-        F.count(F.lit(1)).alias("Employees"),
-        F.count_if(F.exists("spells", resigned)).alias("Leavers"),
-        F.avg(F.exists("spells", resigned).cast("double")).alias("LeaverRate"),
-        F.avg(score).alias("MeanScore"),
-    )
+    return counted.select("EmployeeID", "RunDate", "AttritionRiskScore", horizon.alias("Horizon"), F.exists("spells", resigned).alias("Resigned"))
 
 
 RISK_SCORE_BACKTEST_SQL = """

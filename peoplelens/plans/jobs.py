@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelens.operators import backtest, drift, filters, governance, identity, integration, movement, periods, reconcile, reports, scorecard, summaries
+from peoplelens.operators import backtest, calibration, dated, drift, filters, governance, identity, integration, movement, periods, proposals, reconcile, reports, scorecard, summaries, suppression
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import store_table
 
@@ -242,6 +242,34 @@ def reconcile_people_sources(spark: SparkSession, folder: str) -> DataFrame:
     return store_table(issues, "people_source_issues")
 
 
+def complementary_suppression(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover of every group that can be shown to all leaders; stored as ``leaders_turnover``."""
+    return store_table(suppression.complementary_suppression(*_t(spark, folder, "hris_export")), "leaders_turnover")
+
+
+def calibrated_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-month resignation probabilities, stored for HR partners as ``resignation_probabilities``."""
+    return store_table(calibration.calibrated_risk(*_t(spark, folder, "score_history", "employment")), "resignation_probabilities")
+
+
+def cases_as_of_department(spark: SparkSession, folder: str) -> DataFrame:
+    return dated.cases_as_of_department(*_t(spark, folder, "case_log", "id_bridge", "ats_export", "score_history"))
+
+
+def tenure_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return dated.tenure_survival(*_t(spark, folder, "employment", "hris_export"))
+
+
+def identity_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed tracker records for employees without one, stored for HR partners as ``identity_candidates``."""
+    return store_table(proposals.identity_candidates(*_t(spark, folder, "hris_export", "id_bridge", "ats_export")), "identity_candidates")
+
+
+def mailbox_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed employee mailboxes for unmatched cases, stored for HR partners as ``mailbox_corrections``."""
+    return store_table(proposals.mailbox_corrections(*_t(spark, folder, "case_log", "id_bridge")), "mailbox_corrections")
+
+
 # --- movement and backlog -------------------------------------------------------------------
 
 

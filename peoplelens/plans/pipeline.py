@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peoplelens.operators import anomaly, executive, integration, reports
 from peoplelens.sources.extracts import csv_sink, read_table
-from peoplelens.sources.tables import append_new, store_table
+from peoplelens.sources.tables import append_new, read_stored, store_table
 from peoplelens.session import shared_dir
 
 SOURCE_TABLES = ["hris_export", "ats_export", "id_bridge", "case_log"]
@@ -32,10 +32,28 @@ def load_source_tables(spark: SparkSession, folder: str, names: list[str] = SOUR
     return counts
 
 
-def publish_report(spark: SparkSession, sql: str, table: str, csv_path: str) -> DataFrame:
-    """Run ``sql`` once, store the result as ``table`` and as a headed CSV written from the stored rows."""
-    stored = store_table(spark.sql(sql), table)
-    csv_sink(stored.coalesce(1), csv_path)
+DEPARTMENT_SUMMARY_SQL = """
+SELECT Department, COUNT(*) AS Headcount, SUM(CASE WHEN Attrition = 'Yes' THEN 1 ELSE 0 END) AS Attritions,
+       AVG(AnnualSalary) AS AvgSalary, AVG(EngagementScore) AS AvgEngagement
+FROM hris_export GROUP BY Department
+"""
+
+
+def publish_report(spark: SparkSession, folder: str, sql: str = DEPARTMENT_SUMMARY_SQL, table: str = "dept_summary_sql", csv_root: str | None = None) -> DataFrame:
+    """Publish the result of an analyst's query as the stored table ``table`` and as one headed CSV; return the stored rows.
+
+    The query may read the four source extracts under their names.  It runs
+    once: the CSV is written from the stored rows.  An earlier report of that
+    name is replaced only when the query has succeeded.
+    """
+    # A session of its own, so that the extracts' names hide no view of the caller's.
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for name in SOURCE_TABLES:
+        read_table(session, folder, name).createOrReplaceTempView(name)
+    store_table(session.sql(sql), table)
+    stored = read_stored(spark, table)
+    csv_sink(stored.coalesce(1), f"{csv_root or shared_dir(spark, 'reports_csv')}/{table}")
     return stored
 
 

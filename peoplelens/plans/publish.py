@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from peoplelens.operators import anomaly, dashboard, drivers, reports
 from peoplelens.operators.modelrun import model_quality
 from peoplelens.plans import attrition
-from peoplelens.session import shared_dir
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import append_new, store_table
 
@@ -36,15 +35,14 @@ def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def publish_partner_view(spark: SparkSession, folder: str, strongest: int = 3) -> DataFrame:
     """Every employee's risk segment and strongest drivers, one row per driver.
 
-    It shows individuals, so it is stored in a folder of its own that can be
-    opened to HR partners alone.
+    It shows individuals, so it is stored with the tables restricted to HR partners.
     """
     top = drivers.employee_drivers(attrition.attributions(spark, folder, held_out_only=False), n=strongest)
     people = attrition.scored_table(spark, folder).select("EmployeeID", "Department", "JobRole", "RiskSegment")
     view = people.join(top, "EmployeeID").select(
         "EmployeeID", "Rank", "Department", "JobRole", "RiskSegment", F.col("Feature").alias("Driver"), "Contribution"
     )
-    return store_table(view, "partner_view", root=shared_dir(spark, "hr_partners"))
+    return store_table(view, "partner_view")
 
 
 def log_trained_model(spark: SparkSession, folder: str, run_date: str, importance: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -33,6 +33,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             spark.sparkContext.setCheckpointDir(base)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` read back from the shared folder, so that later steps never repeat the work behind them."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
+    return df.checkpoint()
+
+
 def build_session(app: str = "peoplelens", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs assume (UTC, ANSI, adaptive execution)."""
     builder = SparkSession.builder.appName(app)

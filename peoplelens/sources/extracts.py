@@ -44,7 +44,6 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
 
 
@@ -54,9 +53,14 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0001"
 
 
-def csv_source(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV extract; infer types only when no schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+def csv_source(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read a headed CSV extract; infer types only when no schema is given.
+
+    ``line_breaks`` says whether quoted fields may hold line breaks.  Such a file
+    has to be read from its beginning, by one task; without them, a large file is
+    read by many tasks, a part each.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks).option("emptyValue", _EMPTY_MARK)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -77,7 +81,13 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text in ``df`` holds a line break."""
+    texts = [F.col(f.name).rlike(r"[\r\n]") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return bool(texts) and not df.where(F.greatest(F.lit(False), *texts)).isEmpty()
+
+
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a CSV extract and read it back with the same schema."""
     csv_sink(df, path)
-    return csv_source(df.sparkSession, path, df.schema)
+    return csv_source(df.sparkSession, path, df.schema, line_breaks=has_line_breaks(df))

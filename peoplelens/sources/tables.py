@@ -19,12 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from peoplelens.session import shared_dir
 
 
+#: Tables that show individuals, their names or their pay.  They lie in a folder
+#: of their own, which the cluster's administrators open to HR partners alone.
+RESTRICTED = {"data_quality_report", "high_risk_roster", "partner_view", "identity_candidates", "resignation_probabilities", "mailbox_corrections"}
+
+
 def tables_root(spark: SparkSession) -> str:
     return shared_dir(spark, "tables")
 
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return os.path.join(root or tables_root(spark), name)
+    home = shared_dir(spark, "hr_partners") if name in RESTRICTED else tables_root(spark)
+    return os.path.join(root or home, name)
 
 
 def _register(spark: SparkSession, name: str, path: str, schema=None) -> None:
@@ -77,6 +83,6 @@ def append_new(df: DataFrame, name: str, keys: list[str], root: str | None = Non
     if not stored_exists(spark, name, root):
         return store_table(df, name, root, mode="overwrite")
     known = read_stored(spark, name, root).select(*keys).distinct()
-    staging = os.path.join(root or tables_root(spark), "_staging", name)
+    staging = os.path.join(os.path.dirname(table_location(spark, name, root)), "_staging", name)
     df.join(known, keys, "left_anti").write.mode("overwrite").parquet(staging)
     return store_table(spark.read.parquet(staging), name, root, mode="append")
