@@ -22,14 +22,17 @@ def no_versions(spark: SparkSession) -> DataFrame:
 
 
 def new_versions(versions: DataFrame, run: DataFrame) -> DataFrame:
-    """The versions that one run's staged records start, given those of all earlier runs."""
-    current = versions.groupBy("EmployeeID").agg(F.max_by(F.struct(*VALUES), "ValidFrom").alias("current"))
-    after = {c: F.coalesce(F.col(c), F.col(f"current.{c}")) for c in VALUES}
+    """The versions that one run's staged records start, given those of all earlier runs.
+
+    ``Replaced`` holds the values that were current before; NULL for a new employee.
+    """
+    current = versions.groupBy("EmployeeID").agg(F.max_by(F.struct(*VALUES), "ValidFrom").alias("Replaced"))
+    after = {c: F.coalesce(F.col(c), F.col(f"Replaced.{c}")) for c in VALUES}
     merged = run.join(current, "EmployeeID", "left").select(
-        "EmployeeID", F.col("RunDate").alias("ValidFrom"), *[v.alias(c) for c, v in after.items()], "current"
+        "EmployeeID", F.col("RunDate").alias("ValidFrom"), *[v.alias(c) for c, v in after.items()], "Replaced"
     )
-    same = F.struct(*VALUES).eqNullSafe(F.col("current"))
-    return merged.where(F.col("current").isNull() | ~same).drop("current")
+    same = F.struct(*VALUES).eqNullSafe(F.col("Replaced"))
+    return merged.where(F.col("Replaced").isNull() | ~same)
 
 
 def with_end_dates(versions: DataFrame) -> DataFrame:

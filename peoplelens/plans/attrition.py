@@ -168,15 +168,20 @@ def train_and_score_attrition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attributions(spark: SparkSession, folder: str, held_out_only: bool = True) -> DataFrame:
-    """Tree Shapley attributions of the held-out employees, or of all."""
+    """Tree Shapley attributions of the held-out employees, or of all, worked out once per model."""
     fitted, path = fitted_model(spark, folder)
-    gbt = fitted.stages[-1]
-    stage_dirs = [d for d in _list_dir(spark, os.path.join(path, "stages")) if "GBT" in os.path.basename(d)]
-    explainer = treeshap.load_explainer(spark, stage_dirs[0], list(gbt.treeWeights), len(FEATURES))
-    prep = PipelineModel(stages=fitted.stages[:-1])
-    rows = split_table(spark, folder).where(F.col("IsTest")) if held_out_only else model_features(spark, folder)
-    inputs = prep.transform(rows).select("EmployeeID", *model.feature_columns())
-    return treeshap.shap_values(inputs, explainer, "EmployeeID", model.feature_columns(), FEATURES)
+    stored = shared_dir(spark, "model_outputs", data_signature(spark, folder), "attributions")
+    if not _exists(spark, os.path.join(stored, "_SUCCESS")):
+        gbt = fitted.stages[-1]
+        stage_dirs = [d for d in _list_dir(spark, os.path.join(path, "stages")) if "GBT" in os.path.basename(d)]
+        explainer = treeshap.load_explainer(spark, stage_dirs[0], list(gbt.treeWeights), len(FEATURES))
+        prep = PipelineModel(stages=fitted.stages[:-1])
+        inputs = prep.transform(model_features(spark, folder)).select("EmployeeID", *model.feature_columns())
+        treeshap.shap_values(inputs, explainer, "EmployeeID", model.feature_columns(), FEATURES).write.mode("overwrite").parquet(stored)
+    found = spark.read.parquet(stored)
+    if not held_out_only:
+        return found
+    return found.join(scored_table(spark, folder).where("IsTest").select("EmployeeID"), "EmployeeID", "left_semi")
 
 
 def explain_attrition_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelens.operators import backtest, calibration, dated, drift, filters, governance, identity, integration, movement, periods, proposals, reconcile, reports, scorecard, summaries, suppression
+from peoplelens.operators import backtest, calibration, dated, drift, filters, forewarning, governance, identity, integration, movement, periods, proposals, reconcile, reports, scorecard, summaries, suppression
 from peoplelens.sources.extracts import read_table
 from peoplelens.sources.tables import store_table
 
@@ -256,6 +256,10 @@ def cases_as_of_department(spark: SparkSession, folder: str) -> DataFrame:
     return dated.cases_as_of_department(*_t(spark, folder, "case_log", "id_bridge", "ats_export", "score_history"))
 
 
+def cases_before_resignation(spark: SparkSession, folder: str) -> DataFrame:
+    return forewarning.cases_before_resignation(*_t(spark, folder, "employment", "id_bridge", "case_log"))
+
+
 def tenure_survival(spark: SparkSession, folder: str) -> DataFrame:
     return dated.tenure_survival(*_t(spark, folder, "employment", "hris_export"))
 

@@ -21,7 +21,7 @@ from peoplelens.session import shared_dir
 
 #: Tables that show individuals, their names or their pay.  They lie in a folder
 #: of their own, which the cluster's administrators open to HR partners alone.
-RESTRICTED = {"data_quality_report", "high_risk_roster", "partner_view", "identity_candidates", "resignation_probabilities", "mailbox_corrections"}
+RESTRICTED = {"data_quality_report", "high_risk_roster", "partner_view", "identity_candidates", "resignation_probabilities", "mailbox_corrections", "case_surge_alerts"}
 
 
 def tables_root(spark: SparkSession) -> str:

@@ -45,14 +45,14 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def publish_changes(result: DataFrame, keys: list[str], table: str, checkpoint: str) -> DataFrame:
+def publish_changes(result: DataFrame, keys: list[str], table: str, checkpoint: str, root: str | None = None) -> DataFrame:
     """Run a streaming aggregation until its input is drained; the latest row of every key.
 
     Each batch adds the rows that it changed to ``table``, in a folder of its
     own that a replay of the batch overwrites.
     """
     spark = result.sparkSession
-    changes = table_location(spark, table)
+    changes = table_location(spark, table, root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")

@@ -63,7 +63,7 @@ def test_history_starts_a_version_only_for_changed_values(spark):
     ]
     versions = history.no_versions(spark)
     for r in [*runs, runs[-1]]:
-        versions = versions.unionByName(history.new_versions(versions, r))
+        versions = versions.unionByName(history.new_versions(versions, r).drop("Replaced"))
     got = history.with_end_dates(versions).select("EmployeeID", "ValidFrom", "ValidTo", "Department", "Age").collect()
     assert sorted(map(tuple, got), key=str) == [
         (1, day(1), day(3), "Ops", 30),
