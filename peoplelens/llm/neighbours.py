@@ -118,13 +118,15 @@ def usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.filter(F.size("vector") == (commonest["n"] if commonest else 0))
 
 
-def nearest(df: DataFrame, query: str, k: int = 20, key: str = "vec_id", vector: str = "embedding", certainty: float = CERTAINTY) -> DataFrame:
+def nearest(df: DataFrame, query: str, k: int = 20, key: str = "vec_id", vector: str = "embedding", certainty: float = CERTAINTY, cell_size: int = CELL, block_size: int = BLOCK) -> DataFrame:
     """The ``k`` rows with the largest inner product for every row for which the SQL condition ``query`` holds.
 
     Returns (query, rank, id, score), nearest first and ties by id; a query
     isn't its own neighbour.  Rows whose vector is null, zero, of unusual
     length, or has null or non-finite components take no part.  Equal vectors
     are searched once: of each, the k + 1 smallest ids can be among the results.
+    A partition of the index has about ``cell_size`` vectors; a task searches one
+    for at most about ``block_size`` of the queries that were sent to it.
     """
     spark = df.sparkSession
     rows = usable(df, key, vector)
@@ -144,7 +146,7 @@ def nearest(df: DataFrame, query: str, k: int = 20, key: str = "vec_id", vector:
     share = min(1.0, SAMPLE / total)
     sample = stored.filter(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) < share * (1 << 20)).select("vector").toPandas()
     points = index.project(np.array(sample["vector"].tolist()).reshape(-1, length), True)
-    _, index.low, index.high = split(points, max(1, int(CELL * share)))
+    _, index.low, index.high = split(points, max(1, int(cell_size * share)))
     shared = spark.sparkContext.broadcast(index)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,32 +161,33 @@ def nearest(df: DataFrame, query: str, k: int = 20, key: str = "vec_id", vector:
         best, found = shared.value.search(ask, np.array(cell["vector"].tolist()), cell["name"].to_numpy(), asks["worst"].to_numpy())
         return pd.DataFrame({"name": asks["name"], "vector": asks["vector"], "cell": asks["cell"], "scores": list(best), "found": list(found)})
 
-    def look_at_home(cell: pd.DataFrame) -> pd.DataFrame:
-        return look(cell, cell[cell["asked"]].assign(worst=-np.inf))
+    def elsewhere(found: pd.DataFrame) -> list[np.ndarray]:
+        """For each query, the other partitions that may hold a better neighbour than those found at home."""
+        index, out = shared.value, []
+        step = max(1, (1 << 22) // len(index.low))
+        for some in (found.iloc[a : a + step] for a in range(0, len(found), step)):
+            ask, worst = np.array(some["vector"].tolist()), np.array([s[-1] for s in some["scores"]])
+            near = box_distance(index.project(ask, False), index.low, index.high) <= index.radius(ask, worst)[:, None]
+            near[np.arange(len(some)), some["cell"].to_numpy(np.int64)] = False
+            out += [np.flatnonzero(row) for row in near]
+        return out
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each query once more for every other partition that may hold a better neighbour."""
-        for batch in batches:
-            if batch.empty:
-                continue
-            ask, worst = np.array(batch["vector"].tolist()), np.array([s[-1] for s in batch["scores"]])
-            gap = box_distance(shared.value.project(ask, False), shared.value.low, shared.value.high)
-            row, cell = np.nonzero(gap <= shared.value.radius(ask, worst)[:, None])
-            away = cell != batch["cell"].to_numpy()[row]
-            row, cell = row[away], cell[away]
-            yield pd.DataFrame({"name": batch["name"].to_numpy()[row], "vector": batch["vector"].to_numpy()[row], "worst": worst[row], "cell": cell})
+    def look_at_home(cell: pd.DataFrame) -> pd.DataFrame:
+        found = look(cell, cell[cell["asked"]].assign(worst=-np.inf))
+        return found.assign(away=pd.Series(elsewhere(found), index=found.index, dtype=object))
 
     result = "name bigint, vector array<double>, cell bigint, scores array<double>, found array<bigint>"
     placed = stored.select("name", "vector").join(asked, "name", "left").fillna(False, "asked")
     cells = placed.mapInPandas(place, "name bigint, vector array<double>, asked boolean, cell bigint").persist(StorageLevel.DISK_ONLY)
-    home = cells.groupBy("cell").applyInPandas(look_at_home, result).persist(StorageLevel.DISK_ONLY)
-    routed = home.mapInPandas(route, "name bigint, vector array<double>, worst double, cell bigint")
-    blocks = asked.count() // BLOCK + 1  # a task gets one block of queries and one partition of the index
-    routed = routed.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
-    copies = cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
+    home = cells.groupBy("cell").applyInPandas(look_at_home, f"{result}, away array<bigint>").persist(StorageLevel.DISK_ONLY)
+    sent = home.select("name", "vector", F.col("scores")[k].alias("worst"), F.explode("away").alias("cell"))
+    # A partition is copied once for every block of queries sent to it.  One row per partition is less than the boxes that each task holds.
+    blocks = F.broadcast(sent.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    routed = sent.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("name"), "blocks")).drop("blocks")
+    copies = cells.join(blocks, "cell").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).drop("blocks")
     away = copies.groupBy("cell", "block").cogroup(routed.groupBy("cell", "block")).applyInPandas(look, result)
 
-    pairs = home.unionByName(away).select("name", F.explode(F.arrays_zip("scores", "found")).alias("x")).select("name", F.col("x.scores").alias("score"), F.col("x.found").alias("other"))
+    pairs = home.drop("away").unionByName(away).select("name", F.explode(F.arrays_zip("scores", "found")).alias("x")).select("name", F.col("x.scores").alias("score"), F.col("x.found").alias("other"))
     pairs = pairs.filter(F.col("score") > float("-inf"))
     ranked = Window.partitionBy("name").orderBy(F.desc("score"), "other")
     pairs = pairs.withColumn("n", F.row_number().over(ranked)).filter(F.col("n") <= k + 1)
