@@ -36,7 +36,7 @@ _KIND[ord("0") : ord("9") + 1] = 3
 
 
 def shapes(words: Words) -> np.ndarray:
-    """A hash of each word's shape: its character kinds without repeats, and whether it equals the word before."""
+    """A hash of each word's shape: its character kinds without repeats, and whether it equals the word before in its text."""
     if not len(words.start):
         return np.zeros(0, np.uint64)
     kind = _KIND[words.data]
@@ -47,8 +47,8 @@ def shapes(words: Words) -> np.ndarray:
     first = np.searchsorted(at, words.start)
     order = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
     shape = np.add.reduceat(mix(kind[at] + np.minimum(order, 7).astype(np.uint64) * np.uint64(256) + np.uint64(1)), first)
-    same = words.hashes()
-    same = np.concatenate([[False], same[1:] == same[:-1]])
+    same, text = words.hashes(), words.text_of
+    same = np.concatenate([[False], (same[1:] == same[:-1]) & (text[1:] == text[:-1])])
     return mix(shape + same.astype(np.uint64))
 
 
