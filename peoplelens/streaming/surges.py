@@ -24,16 +24,6 @@ RUN = ["first", "last", "cases"]
 _DAY = 86_400_000_000  # microseconds
 
 
-def join_runs(runs: pd.DataFrame, gap: int) -> pd.DataFrame:
-    """Runs (Email, first, last, cases) of which any two of one mailbox are at least ``gap`` apart."""
-    runs = runs.sort_values(["Email", "first"], ignore_index=True)
-    reached = runs.groupby("Email")["last"].cummax()
-    before = reached.groupby(runs["Email"]).shift(fill_value=-(1 << 62))
-    number = (runs["first"] - before >= gap).cumsum().rename("number")
-    joined = runs.groupby(["Email", number], as_index=False).agg({"first": "min", "last": "max", "cases": "sum"})
-    return joined[["Email", *RUN]]
-
-
 def surges(cases: DataFrame, gap_days: int = 7, at_least: int = 3) -> DataFrame:
     """Per mailbox, as a stream: all its surges (``first``, ``last``, ``cases``: three lists), whenever they change.
 
@@ -45,19 +35,27 @@ def surges(cases: DataFrame, gap_days: int = 7, at_least: int = 3) -> DataFrame:
     gap = gap_days * _DAY
 
     def within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield join_runs(batch, gap)
+        for cases in batches:
+            cases = cases.sort_values(["Email", "first"], ignore_index=True)
+            before = cases.shift()
+            run = ((cases["Email"] != before["Email"]) | (cases["first"] - before["last"] >= gap)).cumsum()
+            yield cases.groupby(run).agg({"Email": "first", "first": "min", "last": "max", "cases": "sum"})
 
     def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs = pd.DataFrame(dict(zip(RUN, state.get if state.exists else ([], [], []))), dtype="int64").assign(Email=key[0])
-        before = runs[runs["cases"] >= at_least]
+        runs = list(zip(*state.get)) if state.exists else []
+        before = [run for run in runs if run[2] >= at_least]
         for batch in batches:
-            runs = join_runs(pd.concat([runs, batch], ignore_index=True), gap)
-        state.update(tuple(runs[c].tolist() for c in RUN))
-        found = runs[runs["cases"] >= at_least]
-        if found[RUN].values.tolist() != before[RUN].values.tolist():
-            yield pd.DataFrame({"Email": [key[0]], **{c: [found[c].tolist()] for c in RUN}})
+            joined: list[tuple[int, int, int]] = []
+            for first, last, n in sorted([*runs, *zip(*(batch[c].tolist() for c in RUN))]):
+                if joined and first - joined[-1][1] < gap:
+                    begin, end, so_far = joined.pop()
+                    first, last, n = begin, max(end, last), so_far + n
+                joined.append((first, last, n))
+            runs = joined
+        state.update(tuple(map(list, zip(*runs))))
+        found = [run for run in runs if run[2] >= at_least]
+        if found != before:
+            yield pd.DataFrame({"Email": [key[0]], **{c: [list(values)] for c, values in zip(RUN, zip(*found))}})
 
     opened = F.unix_micros("OpenedAt")
     single = cases.where("Email IS NOT NULL AND OpenedAt IS NOT NULL").select("Email", opened.alias("first"), opened.alias("last"), F.lit(1).cast("long").alias("cases"))
