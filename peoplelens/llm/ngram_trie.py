@@ -1,7 +1,7 @@
-"""A two-level n-gram trie in Elias-Fano form.
+"""An n-gram trie in Elias-Fano form.
 
-The first level holds the words, the second the contexts each word was seen
-in.  Sorted numbers are split into low bits, stored as they are, and high bits,
+The first level holds the words, the second the words seen before each of them,
+the third those seen before these pairs, and so on.  Sorted numbers are split into low bits, stored as they are, and high bits,
 stored in unary; so are the pointers from one level to the next.  Smoothed log
 probabilities are quantised to 16 bits.  All levels lie in one memory-mapped
 file.
@@ -95,40 +95,50 @@ class EliasFano:
 
 
 class NgramTrie:
-    """Quantised log10 values of words, and of words in a context.
+    """Quantised log10 values of words, and of words in ever longer contexts.
 
-    ``words`` are sorted 64-bit hashes; ``pairs`` are sorted numbers made of a
-    word's place and the context's 32-bit hash.
+    ``words`` are sorted 64-bit hashes.  Each of ``contexts`` is one further level:
+    sorted numbers made of a place in the level above and the 32-bit number of the
+    word before, with their values.
     """
 
-    def __init__(self, words: np.ndarray, word_log: np.ndarray, pairs: np.ndarray, pair_log: np.ndarray) -> None:
-        self.words = EliasFano(words, 1 << 64)
-        self.pointers = EliasFano(np.searchsorted(pairs >> np.uint64(32), np.arange(len(words) + 1)), len(pairs) + 1)
-        self.pairs = EliasFano(pairs, max(1, len(words)) << 32)
-        parts = {"words": self.words, "pointers": self.pointers, "pairs": self.pairs}
-        levels = mapped({f"{k}.{name}": a for k, part in parts.items() for name, a in part.levels.items()} | {"word_log": quantise(word_log), "pair_log": quantise(pair_log)})
-        for k, part in parts.items():
+    def __init__(self, words: np.ndarray, word_log: np.ndarray, contexts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.keys, self.pointers = [EliasFano(words, 1 << 64)], []
+        for keys, _ in contexts:
+            above = self.keys[-1].n
+            self.pointers.append(EliasFano(np.searchsorted(keys >> np.uint64(32), np.arange(above + 1)), len(keys) + 1))
+            self.keys.append(EliasFano(keys, max(1, above) << 32))
+        lists = self.keys + self.pointers
+        values = {f"log.{k}": quantise(log) for k, log in enumerate([word_log, *(log for _, log in contexts)])}
+        levels = mapped({f"{k}.{name}": a for k, part in enumerate(lists) for name, a in part.levels.items()} | values)
+        for k, part in enumerate(lists):
             part.levels = {name: levels[f"{k}.{name}"] for name in part.levels}
-        self.word_log, self.pair_log = levels["word_log"], levels["pair_log"]
+        self.logs = [levels[name] for name in values]
 
     def find_words(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word, or -1."""
-        place = self.words.successor(hashes)
-        known = np.flatnonzero(place < self.words.n)
-        known = known[self.words.get(place[known]) == hashes[known]]
+        place = self.keys[0].successor(hashes)
+        known = np.flatnonzero(place < self.keys[0].n)
+        known = known[self.keys[0].get(place[known]) == hashes[known]]
         out = np.full(len(hashes), -1)
         out[known] = place[known]
         return out
 
-    def score(self, word: np.ndarray, context: np.ndarray, unknown: float) -> np.ndarray:
-        """The value of each word in its context, else the word's own, else ``unknown``; ``word`` are places or -1."""
-        out = np.full(len(word), unknown)
-        known = np.flatnonzero(word >= 0)
-        out[known] = restore(self.word_log[word[known]])
-        value = word[known].astype(np.uint64) << np.uint64(32) | context[known].astype(np.uint64)
-        begin, end = (self.pointers.get(word[known] + k).astype(np.int64) for k in (0, 1))
-        place = self.pairs.successor(value, begin, end)
+    def find(self, level: int, above: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """The place of each context below a place of the level above, or -1; a place above may be -1 itself."""
+        out = np.full(len(above), -1)
+        known = np.flatnonzero(above >= 0)
+        value = above[known].astype(np.uint64) << np.uint64(32) | context[known].astype(np.uint64)
+        begin, end = (self.pointers[level - 1].get(above[known] + k).astype(np.int64) for k in (0, 1))
+        place = self.keys[level].successor(value, begin, end)
         inside = np.flatnonzero(place < end)
-        inside = inside[self.pairs.get(place[inside]) == value[inside]]
-        out[known[inside]] = restore(self.pair_log[place[inside]])
+        inside = inside[self.keys[level].get(place[inside]) == value[inside]]
+        out[known[inside]] = place[inside]
+        return out
+
+    def log10(self, level: int, place: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        """The values at the places of a level, and ``otherwise`` where the place is -1."""
+        out = np.array(np.broadcast_to(otherwise, len(place)), float)
+        found = np.flatnonzero(place >= 0)
+        out[found] = restore(self.logs[level][place[found]])
         return out
