@@ -76,3 +76,26 @@ def complementary_suppression(hris: DataFrame, minimum: int = MINIMUM_GROUP) ->
     schema = "Department string, TenureBand string, GroupedBy string, Headcount long, Leavers long"
     shown = groups.groupBy().applyInPandas(decide, schema)
     return shown.select("GroupedBy", "Department", "TenureBand", "Headcount", pct("Leavers", "Headcount", 2).alias("TurnoverRatePct"))
+
+
+def withhold(groups: DataFrame, by: list[str], minimum: int = MINIMUM_GROUP) -> DataFrame:
+    """The rows of a cube over ``by`` that can be shown without giving away any group of fewer than ``minimum`` people.
+
+    ``groups`` has a ``Headcount``, and in ``Level`` the cube's ``grouping_id()``.
+    The largest groups are decided first, and the coarser of two equally large
+    ones.  A cube has one row per combination of categories, whatever the number
+    of employees, so one task decides on all.
+    """
+
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = {column: pd.factorize(rows[column], sort=True)[0] for column in by}  # NULL is a group of its own
+        rolled = {column: (rows["Level"].to_numpy() >> (len(by) - 1 - k) & 1).astype(bool) for k, column in enumerate(by)}
+        coarse = sum(rolled.values())
+        order = np.lexsort([*(codes[column] for column in reversed(by)), -rows["Level"], -coarse, -rows["Headcount"]])
+        cells = order[coarse[order] == 0]
+        members = np.ones((len(order), len(cells)), bool)
+        for column in by:
+            members &= rolled[column][order, None] | np.equal.outer(codes[column][order], codes[column][cells])
+        return rows.iloc[order[shown_groups(members, rows["Headcount"].to_numpy()[order], minimum)]]
+
+    return groups.where("Headcount > 0").groupBy().applyInPandas(decide, groups.schema)

@@ -32,6 +32,11 @@ def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return fact
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's measures for every slice by department, tenure band and work mode, so that filters need no query of their own."""
+    return store_table(dashboard.dashboard_cube(attrition.scored_table(spark, folder)), "dashboard_cube")
+
+
 def publish_partner_view(spark: SparkSession, folder: str, strongest: int = 3) -> DataFrame:
     """Every employee's risk segment and strongest drivers, one row per driver.
 

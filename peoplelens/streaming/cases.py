@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from peoplelens.functions.expressions import count_when
 from peoplelens.schemas import CASE_LOG
 from peoplelens.session import shared_dir
-from peoplelens.sources.tables import table_location
+from peoplelens.sources.tables import read_stored, store_table, stored_exists, table_location
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -45,11 +45,39 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def publish_changes(result: DataFrame, keys: list[str], table: str, checkpoint: str, root: str | None = None) -> DataFrame:
+def latest_rows(spark: SparkSession, schema: T.StructType, keys: list[str], table: str, root: str | None, merge_after: int) -> DataFrame:
+    """The latest row of every key among the batches published to ``table``.
+
+    Once more than ``merge_after`` batches have come in since the last merge, the
+    latest rows are stored as ``<table>_merged``, and later reads start from
+    there: what is read grows with the keys, not with the batches ever published.
+    """
+    changes, merged = table_location(spark, table, root), f"{table}_merged"
+    path, fs = _fs(spark, changes)
+    published = [int(s.getPath().getName().removeprefix("batch=")) for s in fs.listStatus(path)] if fs.exists(path) else []
+    earlier = read_stored(spark, merged, root) if stored_exists(spark, merged, root) else None
+    upto = earlier.agg(F.max("batch")).first()[0] if earlier is not None else None
+    new = [f"{changes}/batch={b}" for b in sorted(published) if upto is None or b > upto]
+
+    with_batch = T.StructType([*schema, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(with_batch).option("basePath", changes).parquet(*new) if new else spark.createDataFrame([], with_batch)
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    values = F.struct(*(c for c in schema.names if c not in keys))
+    latest = rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest"), F.max("batch").alias("batch")).select(*keys, "_latest.*", "batch")
+    if len(new) > merge_after:
+        latest = store_table(latest, merged, root)
+    return latest.select(*schema.names)
+
+
+def publish_changes(
+    result: DataFrame, keys: list[str], table: str, checkpoint: str, root: str | None = None, merge_after: int = 50
+) -> DataFrame:
     """Run a streaming aggregation until its input is drained; the latest row of every key.
 
     Each batch adds the rows that it changed to ``table``, in a folder of its
-    own that a replay of the batch overwrites.
+    own that a replay of the batch overwrites.  Batches are merged only after
+    the run, when none of them can be replayed any more.
     """
     spark = result.sparkSession
     changes = table_location(spark, table, root)
@@ -65,11 +93,7 @@ def publish_changes(result: DataFrame, keys: list[str], table: str, checkpoint:
         .start()
     )
     query.awaitTermination()
-    if not _is_dir(spark, changes):
-        return spark.createDataFrame([], result.schema)
-    stored = spark.read.schema(T.StructType([*result.schema, T.StructField("batch", T.LongType())])).parquet(changes)
-    values = F.struct(*(c for c in result.columns if c not in keys))
-    return stored.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest")).select(*keys, "_latest.*").select(*result.columns)
+    return latest_rows(spark, result.schema, keys, table, root, merge_after)
 
 
 def mailbox_summary(cases: DataFrame) -> DataFrame:

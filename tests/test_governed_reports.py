@@ -14,9 +14,10 @@ import pytest
 from builders import frame, hris
 from conftest import check_against_sql
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from peoplelens.functions.similarity import token_ratio
-from peoplelens.operators import calibration, dated, proposals, suppression
+from peoplelens.operators import calibration, dashboard, dated, proposals, suppression
 from peoplelens.plans import jobs, pipeline
 from peoplelens.schemas import TABLES
 from peoplelens.session import shared_dir
@@ -117,6 +118,34 @@ def test_no_withheld_group_follows_from_those_shown(spark, seed):
     assert shown == want
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_the_cube_equals_separate_queries_and_gives_no_small_slice_away(spark, seed):
+    dice = random.Random(seed)
+    staff = [{"EmployeeID": k, "Department": dice.choice(["A", "A", "B", None]), "WorkMode": dice.choice(["Remote", "Office", "Office"]), "TenureYears": dice.choice([0.5, 2.0, 2.0, 9.0]), "Attrition": dice.choice(["Yes", "No"])} for k in range(90)]
+    score = (F.col("EmployeeID") % 10) / 10
+    scored = hris(spark, staff).withColumn("AttritionRiskScore", score).withColumn("RiskSegment", F.when(score > 0.6, "High").otherwise("Low"))
+    by = ["Department", "TenureBand", "WorkMode"]
+    shown = {(r.GroupedBy, *(r[c] for c in by)): (r.Headcount, r.HighRiskCount, round(r.AttritionRate, 9), round(r.AvgRiskScore, 9)) for r in dashboard.dashboard_cube(scored).collect()}
+    banded = scored.withColumn("TenureBand", suppression.tenure_band()).cache()
+    people = banded.select(*by).collect()
+    cells = sorted({tuple(p) for p in people}, key=str)
+    vectors, sizes = {}, {}
+    for kept in range(8):
+        some = [c for k, c in enumerate(by) if kept >> k & 1]
+        for r in dashboard.dashboard_measures(banded, by=tuple(some)).collect():
+            name = (", ".join(some), *(r[c] if c in some else None for c in by))
+            vectors[name] = [int(all(c not in some or cell[k] == r[c] for k, c in enumerate(by))) for cell in cells]
+            sizes[name] = r.Headcount
+            assert name not in shown or shown[name] == (r.Headcount, r.HighRiskCount, round(r.AttritionRate, 9), round(r.AvgRiskScore, 9))
+    assert ("", None, None, None) in shown and set(shown) <= set(sizes) and any(n < 5 for n in sizes.values())
+    given = [[Fraction(x) for x in vectors[name]] for name in shown]
+    known = rank([list(v) for v in given])
+    for name, n in sizes.items():
+        follows = rank([list(v) for v in given] + [[Fraction(x) for x in vectors[name]]]) == known
+        assert n >= 5 or not follows
+    assert dashboard.dashboard_cube(scored.limit(0)).count() == 0
+
+
 def test_a_single_small_department_hides_another(spark):
     staff = [{"EmployeeID": k, "Department": d, "TenureYears": 2.0} for k, d in enumerate("A" * 9 + "B" * 7 + "C" * 3)]
     shown = {(r.GroupedBy, r.Department) for r in suppression.complementary_suppression(hris(spark, staff)).collect()}

@@ -241,3 +241,27 @@ def test_streams_survive_restarts_and_batch_boundaries(spark, odd, scratch):
     merged = employee_streams.stream_employee_upsert(spark, arrive)
     batch = ingest.employee_upsert_from_landing(spark, odd)
     assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
+
+
+def test_merged_batches_are_not_read_again(spark, scratch):
+    import os
+
+    arrive, checkpoint, root = (os.path.join(scratch, f"merging_{name}") for name in ("arriving", "checkpoint", "tables"))
+    schema = "Email string, n long"
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(arrive)
+        totals = stream.groupBy("Email").agg(F.sum("n").alias("total"))
+        return case_streams.publish_changes(totals, ["Email"], "merging_totals", checkpoint, root, merge_after=2)
+
+    want = {}
+    for turn in range(4):
+        for k in range(2):
+            rows = [("early", 1)] if turn == 0 else [(None, turn), (f"m{k}", 10)]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arrive)
+            for email, n in rows:
+                want[email] = want.get(email, 0) + n
+        found = run()
+        assert {r.Email: r.total for r in found.collect()} == want
+        assert {r.Email: r.total for r in run().collect()} == want  # nothing new has arrived
+    assert not [f for f in found.inputFiles() if "/batch=0/" in f]
