@@ -1,4 +1,8 @@
-"""Headcount, turnover, cases and engagement side by side per department and fiscal period."""
+"""Headcount, turnover, cases and engagement side by side per department and fiscal period.
+
+Joins on people and mailboxes are merge joins.  Files hold these tables so tightly
+that Spark takes them for small enough to broadcast, which fills the driver.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from peoplelens.operators.periods import daily_changes, employee_spells, per_per
 
 def _staff_measures(hris: DataFrame, employment: DataFrame, periods: DataFrame) -> DataFrame:
     """Headcounts, separations and mean engagement; people are counted per engagement score, so the mean needs no second pass."""
-    staff = hris.where("Department IS NOT NULL").select("EmployeeID", "Department", "EngagementScore")
+    staff = hris.where("Department IS NOT NULL").select("EmployeeID", "Department", "EngagementScore").hint("merge")
     groups = ("Department", "EngagementScore")
     counts = per_period(daily_changes(employee_spells(employment).join(staff, "EmployeeID"), *groups), periods, *groups)
     answered = F.sum(F.when(F.col("EngagementScore").isNotNull(), F.col("Closing")))
@@ -27,9 +31,9 @@ def _case_counts(hris: DataFrame, bridge: DataFrame, cases: DataFrame, periods:
     """Cases per period and department; each mailbox sends one row per day into the join."""
     opened = F.to_date(F.to_utc_timestamp("OpenedAt", F.current_timezone()))
     daily = cases.where("Email IS NOT NULL AND OpenedAt IS NOT NULL").groupBy("Email", opened.alias("Day")).agg(F.count(F.lit(1)).alias("cases"))
-    staff = hris.where("Department IS NOT NULL").select("EmployeeID", "Department")
+    staff = hris.where("Department IS NOT NULL").select("EmployeeID", "Department").hint("merge")
     owners = bridge.where("Email IS NOT NULL").join(staff, "EmployeeID").groupBy("Email", "Department").agg(F.count(F.lit(1)).alias("people"))
-    per_day = daily.join(owners, "Email").groupBy("Department", "Day").agg(F.sum(F.col("cases") * F.col("people")).alias("cases"))
+    per_day = daily.join(owners.hint("merge"), "Email").groupBy("Department", "Day").agg(F.sum(F.col("cases") * F.col("people")).alias("cases"))
     inside = F.col("Day").between(F.col("PeriodStart"), F.col("PeriodEnd"))
     return periods.join(per_day, inside).groupBy("PeriodID", "Department").agg(F.sum("cases").alias("Cases"))
 

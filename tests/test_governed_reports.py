@@ -40,6 +40,14 @@ def test_report_matches_sql(spark, request, which, job, sql):
     check_against_sql(job(spark, folder), folder, sql)
 
 
+def test_the_scorecard_broadcasts_no_people(spark, medium):
+    report = jobs.department_scorecard(spark, medium)
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [EmployeeID" in plan and "SortMergeJoin [Email" in plan
+    assert "BroadcastHashJoin [EmployeeID" not in plan and "BroadcastHashJoin [Email" not in plan
+
+
 def test_tables_about_individuals_lie_apart(spark, small):
     pipeline.integrate_and_validate(spark, small)
     scored = hris(spark, [{"EmployeeID": 1, "AnnualSalary": 1000}]).selectExpr("*", "0.9D AS AttritionRiskScore", "'High' AS RiskSegment")
