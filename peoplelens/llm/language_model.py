@@ -6,14 +6,16 @@ The model gives a word w after the words u v the probability
     p(w | v) = (count of v w + m * p(w)) / (count of v + m)
     p(w) = (count of w + 1) / (all tokens + distinct tokens + 1)
 
-m grows with the count of v, and M with the count of u v that chance would give,
-since frequent words are followed by many others; neither is below PRIOR.  If v is
-rare, or begins the text, p(w | v) is used as it is.
+If v is common, m grows with its count, and M with the count of u v that chance would
+give, since frequent words are followed by many others; neither is below PRIOR.  If v
+is rare, m is PRIOR and M is m + count of v.  Only the first word of a text, which has
+no two words before it, is scored by p(w | v).
 
 The logarithm is a term that depends on all three words and one that depends on
 u v, so the words can be dealt out by hash: each partition builds tries of its
 words, scores their places in all documents, and the terms are added up per
-document.  Only the counts of common words have to be known everywhere.  Words so
+document.  With that M the count of a rare v cancels out of the term of u v w, so only
+the counts of common words have to be known everywhere.  Words so
 frequent that they would fill a partition are dealt out by pair.
 """
 
@@ -63,16 +65,16 @@ class Common:
         """Their counts, 0 for words that aren't common."""
         return self.counts[np.minimum(numbers, len(self.words))]
 
-    def deep(self, numbers: np.ndarray) -> np.ndarray:
-        """Whether the word before them counts too."""
-        return (numbers < len(self.words)) & (numbers != self.start)
+    def rare(self, numbers: np.ndarray) -> np.ndarray:
+        """Whether their counts are known only where their own places are."""
+        return numbers >= len(self.words)
 
     def weight(self, last: np.ndarray) -> np.ndarray:
         """m of the formula."""
         return np.maximum(self.prior, self.count(last) ** GROWTH)
 
     def pair_weight(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """M of the formula."""
+        """M of the formula, and m for a rare ``last``."""
         return np.maximum(self.prior, (self.count(first) * self.count(last) / self.total) ** GROWTH)
 
 
@@ -143,7 +145,7 @@ def _deal(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, partitions: i
                 present = np.bincount(text[some], minlength=len(ids)) > 0  # only texts with a word in this partition are sent to it
                 rows, texts = np.flatnonzero(present), (np.cumsum(present) - 1)[text[some]]
                 once = len(ids) if edge[k] == 0 else 0  # ids and sizes travel with the slice's first part only
-                packed = [ids[:once], sizes[:once].astype(np.uint32), rows.astype(_row_kind(len(ids))), learn[rows], own, runs.astype(np.uint32), texts.astype(_row_kind(len(rows))), *_pack(before[some]), *_pack(earlier[some][common.deep(before[some])])]
+                packed = [ids[:once], sizes[:once].astype(np.uint32), rows.astype(_row_kind(len(ids))), learn[rows], own, runs.astype(np.uint32), texts.astype(_row_kind(len(rows))), *_pack(before[some]), *_pack(earlier[some][before[some] != common.start])]
                 yield pa.RecordBatch.from_arrays([pa.array([int(k)]), pa.array([name]), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], names=["part", "slice", "ids", "sizes", "rows", "learn", "words", "runs", "texts", "before", "before_long", "earlier", "earlier_long"])
 
 
@@ -159,7 +161,7 @@ def _terms(words: np.ndarray, seen: np.ndarray, own: np.ndarray, unknown: float,
     pair_seen, weight = np.bincount(pair[learn], minlength=len(pairs)), common.weight(context)
     pair_log = np.log10(pair_seen / weight + own[last])
     share = np.log10(weight / (common.count(context) + weight))  # turns such a value into log10 p(w | v)
-    deep = np.flatnonzero(common.deep(before))
+    deep = np.flatnonzero(before != common.start)
     triples, triple = np.unique(pair[deep].astype(np.uint64) << high | earlier[deep], return_inverse=True)
     inner, outer = (triples >> high).astype(np.int64), (triples & low).astype(np.uint32)
     triple_seen, triple_weight = np.bincount(triple[learn[deep]], minlength=len(triples)), common.pair_weight(outer, context[inner])
@@ -179,7 +181,7 @@ def _terms(words: np.ndarray, seen: np.ndarray, own: np.ndarray, unknown: float,
     by_triple = trie.log10(2, found_triple, (by_pair + share)[inner])
     # a word's places are contexts of the next word, too
     number = common.numbers(words)[last]
-    as_context = np.log10(np.where(common.deep(number), pair_seen + common.pair_weight(context, number), seen[last] + common.prior))
+    as_context = np.log10(pair_seen + np.where(common.rare(number), seen[last] + common.prior, common.pair_weight(context, number)))
     as_context[words[last] == END] = 0
     score = (by_pair + np.log10(weight))[pair]
     score[deep] = (by_triple + np.log10(triple_weight))[triple]
@@ -197,7 +199,7 @@ def _score(rows: pd.DataFrame, counts: dict[int, int], total: int, distinct: int
     learn = get("learn", np.uint8)[text] > 0
     before = _unpack(get("before", np.uint16), get("before_long", np.uint32))
     earlier = np.zeros_like(before)
-    earlier[common.deep(before)] = _unpack(get("earlier", np.uint16), get("earlier_long", np.uint32))
+    earlier[before != common.start] = _unpack(get("earlier", np.uint16), get("earlier_long", np.uint32))
 
     seen = np.bincount(word[learn], minlength=len(words))
     for k, w in enumerate(words.view(np.int64).tolist()):

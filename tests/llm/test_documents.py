@@ -129,7 +129,7 @@ def test_language_model_follows_its_formula(monkeypatch, docs, texts, part, comm
 
     def after_two(u, v, w):
         if v not in often:
-            return after_one(v, w)
+            return (runs[u, v, w] + runs[v, w] + 8.0 * own(w)) / (runs[u, v] + count[v] + 8.0)
         m = max(8.0, (often.get(u, 0) * often[v] / total) ** language_model.GROWTH)
         return (runs[u, v, w] + m * after_one(v, w)) / (runs[u, v] + m)
 
