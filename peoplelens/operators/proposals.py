@@ -21,33 +21,69 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK = 4000
 
 
+def characters(names: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all names, one after the other, and the row of each."""
+    return np.frombuffer("".join(names).encode("utf-32-le"), np.uint32).astype(np.int64), np.repeat(np.arange(len(names)), names.str.len().to_numpy(np.int64))
+
+
 def letter_counts(names: pd.Series, pairs: bool, classes: int) -> np.ndarray:
     """How often each class of characters, or of ``pairs`` of neighbouring ones, occurs in each name."""
-    out = np.zeros((len(names), classes), np.int16)
-    for row, name in enumerate(names):
-        codes = np.frombuffer(name.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        if pairs:
-            codes = codes[:-1] * np.uint64(31) + codes[1:]
-        np.add.at(out[row], (codes % np.uint64(classes)).astype(np.int64), 1)
+    codes, row = characters(names)
+    if pairs:
+        inside = row[1:] == row[:-1]
+        codes, row = (codes[:-1] * 31 + codes[1:])[inside], row[1:][inside]
+    return np.bincount(row * classes + codes % classes, minlength=len(names) * classes).reshape(-1, classes).astype(np.int16)
+
+
+def common_letters(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices of zeros and ones whose product is the sum of the smaller counts of each pair of rows."""
+    most = np.minimum(left.max(axis=0), right.max(axis=0))
+    which, least = np.repeat(np.arange(len(most)), most), np.concatenate([np.arange(1, n + 1) for n in most])
+    return tuple((side[:, which] >= least).astype(np.float32) for side in (left, right))
+
+
+def longest_common(left: pd.Series, right: pd.Series, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """At least the length of the longest common subsequence of ``left[a]`` and ``right[b]``; ``left`` has 64 characters at most.
+
+    Each pair has one bit per character of the left name, and all pairs take one
+    character of the right name at a time.
+    """
+    codes, row = characters(left)
+    masks = np.zeros((len(left), 32), np.uint64)
+    np.bitwise_or.at(masks, (row, codes % 32), np.uint64(1) << (np.arange(len(row)) - np.searchsorted(row, row)).astype(np.uint64))
+    codes, row = characters(right)
+    start, size = np.searchsorted(row, np.arange(len(right))), right.str.len().to_numpy()[b]
+    order = np.argsort(-size)
+    a, b, size = a[order], b[order], size[order]
+    free = np.full(len(a), ~np.uint64(0))
+    for k in range(size.max(initial=0)):
+        n = np.searchsorted(-size, -k)
+        taken = free[:n] & masks[a[:n], codes[start[b[:n]] + k] % 32]
+        free[:n] = (free[:n] + taken) | (free[:n] - taken)
+    out = np.empty(len(a), np.int64)
+    out[order] = np.bitwise_count(~free)
     return out
 
 
 def maybe_similar(left: pd.Series, right: pd.Series, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs whose similarity can reach ``least``, by bounds that miss none.
 
-    The matched characters are common to both names.  Matched blocks are parted
-    by unmatched characters, which bounds their number, so most neighbouring
-    characters within them are common too.
+    The matched characters are common to both names, and in the same order.
+    Matched blocks are parted by unmatched characters, which bounds their number,
+    so most neighbouring characters within them are common too.
     """
-    total = np.add.outer(left.str.len().to_numpy(), right.str.len().to_numpy())
-    letters, pairs = [letter_counts(side, False, 32) for side in (left, right)], [letter_counts(side, True, 64) for side in (left, right)]
+    sizes = [side.str.len().to_numpy() for side in (left, right)]
+    letters, pairs = (common_letters(*(letter_counts(side, of_pairs, classes) for side in (left, right))) for of_pairs, classes in ((False, 32), (True, 64)))
+    short = left.where(sizes[0] <= 64, "")
     found = [np.zeros((2, 0), np.int64)]
-    for k in range(0, len(left), 64):
-        common = np.minimum(letters[0][k : k + 64, None], letters[1]).sum(axis=2)
-        a, b = np.nonzero(2 * common >= least * total[k : k + 64] - 1e-9)
+    for k in range(0, len(left), 256):
+        some, total = slice(k, k + 256), np.add.outer(sizes[0][k : k + 256], sizes[1]).astype(np.float32)
+        near = letters[0][some] @ letters[1].T >= least / 2 * total - 1e-3
+        near &= pairs[0][some] @ pairs[1].T >= (1.5 * least - 1) * total - 1.001
+        a, b = np.divmod(np.flatnonzero(near), len(right))
         a += k
-        shared = np.minimum(pairs[0][a], pairs[1][b]).sum(axis=1)
-        some = shared >= (1.5 * least - 1) * total[a, b] - 1 - 1e-9
+        total = sizes[0][a] + sizes[1][b]
+        some = (2 * longest_common(short, right, a, b) >= least * total - 1e-9) | (sizes[0][a] > 64)
         found.append(np.stack([a[some], b[some]]))
     return tuple(np.concatenate(found, axis=1))
 

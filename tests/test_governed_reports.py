@@ -228,3 +228,15 @@ def test_no_similar_pair_is_ruled_out():
     names = pd.Series(["".join(dice.choice("abc ") for _ in range(dice.randint(1, 14))) for _ in range(150)])
     pairs = set(zip(*(x.tolist() for x in proposals.maybe_similar(names, names, 0.75))))
     assert {(a, b) for a, x in enumerate(names) for b, y in enumerate(names) if token_ratio(x, y) >= 0.75} <= pairs
+
+
+def test_names_with_the_same_letters_in_another_order_are_ruled_out():
+    dice = random.Random(3)
+    names = pd.Series(["".join(dice.sample("abcdefg", 7)) for _ in range(150)])
+    assert 150 <= len(proposals.maybe_similar(names, names, 0.75)[0]) < 1000
+
+
+def test_long_names_and_other_scripts_are_compared_too():
+    names = pd.Series(["иван петров", "Émile".lower(), "ana maria " * 8, "ana maria " * 7 + "lee", "x"])
+    pairs = set(zip(*(x.tolist() for x in proposals.maybe_similar(names, names, 0.75))))
+    assert pairs >= {(k, k) for k in range(5)} | {(2, 3), (3, 2)}
