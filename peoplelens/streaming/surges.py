@@ -22,6 +22,8 @@ from peoplelens.streaming.cases import _folder_key, file_stream, publish_changes
 
 RUN = ["first", "last", "cases"]
 _DAY = 86_400_000_000  # microseconds
+#: Mailboxes share this many states, as calling Python for each mailbox takes far longer than joining its runs.
+GROUPS = 1 << 14
 
 
 def surges(cases: DataFrame, gap_days: int = 7, at_least: int = 3) -> DataFrame:
@@ -43,27 +45,32 @@ def surges(cases: DataFrame, gap_days: int = 7, at_least: int = 3) -> DataFrame:
 
     def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         runs = list(zip(*state.get)) if state.exists else []
-        before = [run for run in runs if run[2] >= at_least]
-        for batch in batches:
-            joined: list[tuple[int, int, int]] = []
-            for first, last, n in sorted([*runs, *zip(*(batch[c].tolist() for c in RUN))]):
-                if joined and first - joined[-1][1] < gap:
-                    begin, end, so_far = joined.pop()
-                    first, last, n = begin, max(end, last), so_far + n
-                joined.append((first, last, n))
-            runs = joined
-        state.update(tuple(map(list, zip(*runs))))
-        found = [run for run in runs if run[2] >= at_least]
-        if found != before:
-            yield pd.DataFrame({"Email": [key[0]], **{c: [list(values)] for c, values in zip(RUN, zip(*found))}})
+        arrived = [run for batch in batches for run in zip(*(batch[c].tolist() for c in ["Email", *RUN]))]
+        joined: list[tuple[str, int, int, int]] = []
+        for email, first, last, n in sorted(runs + arrived):
+            if joined and joined[-1][0] == email and first - joined[-1][2] < gap:
+                _, begin, end, so_far = joined.pop()
+                first, last, n = begin, max(end, last), so_far + n
+            joined.append((email, first, last, n))
+        state.update(tuple(map(list, zip(*joined))))
+        touched = {run[0] for run in arrived}
+        before, found = ({email: [] for email in touched} for _ in range(2))
+        for side, some in ((before, runs), (found, joined)):
+            for email, *run in some:
+                if email in touched and run[2] >= at_least:
+                    side[email].append(run)
+        changed = [(email, *map(list, zip(*found[email]))) for email in sorted(touched) if found[email] != before[email]]
+        if changed:
+            yield pd.DataFrame(changed, columns=["Email", *RUN])
 
     opened = F.unix_micros("OpenedAt")
     single = cases.where("Email IS NOT NULL AND OpenedAt IS NOT NULL").select("Email", opened.alias("first"), opened.alias("last"), F.lit(1).cast("long").alias("cases"))
     lists = ", ".join(f"{c} array<bigint>" for c in RUN)
     return (
         single.mapInPandas(within_task, single.schema)
-        .groupBy("Email")
-        .applyInPandasWithState(update, f"Email string, {lists}", lists, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("group", F.pmod(F.xxhash64("Email"), F.lit(GROUPS)))
+        .groupBy("group")
+        .applyInPandasWithState(update, f"Email string, {lists}", f"Email array<string>, {lists}", "update", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -75,7 +82,7 @@ def case_surge_alerts(spark: SparkSession, folder: str, gap_days: int = 7, at_le
     """
     key = f"{_folder_key(folder)}_{gap_days}_{at_least}"
     found = surges(file_stream(spark, folder, "case_log", CASE_LOG, files_per_batch), gap_days, at_least)
-    outbox = publish_changes(found, ["Email"], f"case_surge_outbox_{key}", shared_dir(spark, "streams", "case_surges", key), shared_dir(spark, "hr_partners"))
+    outbox = publish_changes(found, ["Email"], f"case_surge_changes_{key}", shared_dir(spark, "streams", "case_surge_changes", key), shared_dir(spark, "hr_partners"))
     alerts = outbox.select("Email", F.inline(F.arrays_zip(*RUN))).select(
         "Email", F.timestamp_micros("first").alias("StartedAt"), F.timestamp_micros("last").alias("EndedAt"), F.col("cases").alias("Cases")
     )

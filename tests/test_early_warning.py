@@ -73,6 +73,15 @@ def test_surges_come_out_alike_in_any_order_and_after_a_stop(spark, tmp_path):
     assert edge == [(start + dt.timedelta(days=d), start + dt.timedelta(days=d + 2), 3) for d in (0, 9)]
 
 
+def test_mailboxes_that_share_a_state_keep_their_own_surges(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(surges, "GROUPS", 2)
+    start = dt.datetime(2026, 1, 1)
+    rows = [{"Email": f"{k}@x.org", "OpenedAt": start + dt.timedelta(days=d + k)} for k in range(20) for d in range(k % 5)]
+    frame(spark, CASE_LOG, rows).write.parquet(f"{tmp_path}/case_log.parquet")
+    found = {tuple(r) for r in surges.case_surge_alerts(spark, str(tmp_path)).collect()}
+    assert found == {(f"{k}@x.org", start + dt.timedelta(days=k), start + dt.timedelta(days=k + k % 5 - 1), k % 5) for k in range(20) if k % 5 >= 3}
+
+
 def test_changed_employees_alone_give_the_reports_of_all(spark):
     """Every run's figures equal the full reports over all employees as they stand."""
     dice = random.Random(2)
