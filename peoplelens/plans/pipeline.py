@@ -9,6 +9,7 @@ storage, so a later stage never recomputes an earlier stage's lineage.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peoplelens.operators import anomaly, executive, integration, reports
 from peoplelens.sources.extracts import csv_sink, read_table
-from peoplelens.sources.tables import append_new, read_stored, store_table
+from peoplelens.sources.tables import append_new, read_stored, store_table, table_location
 from peoplelens.session import shared_dir
 
 SOURCE_TABLES = ["hris_export", "ats_export", "id_bridge", "case_log"]
@@ -51,7 +52,7 @@ def publish_report(spark: SparkSession, folder: str, sql: str = DEPARTMENT_SUMMA
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     for name in SOURCE_TABLES:
         read_table(session, folder, name).createOrReplaceTempView(name)
-    store_table(session.sql(sql), table)
+    store_table(session.sql(sql), table, os.path.dirname(table_location(spark, table)))  # the caller's folder, which the new session may not know
     stored = read_stored(spark, table)
     csv_sink(stored.coalesce(1), f"{csv_root or shared_dir(spark, 'reports_csv')}/{table}")
     return stored

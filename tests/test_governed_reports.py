@@ -74,6 +74,12 @@ def test_analysts_report_is_stored_and_written_alike(spark, small, tmp_path):
     assert sorted(map(tuple, csv_source(spark, f"{tmp_path}/by_source", stored.schema).collect()), key=str) == rows
 
 
+def test_report_lies_in_the_folder_of_the_callers_session(spark, small, tmp_path):
+    own = spark.newSession()
+    own._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    assert pipeline.publish_report(own, small).count() > 0 and (tmp_path / "peoplelens" / "tables" / "dept_summary_sql").is_dir()
+
+
 def test_extracts_without_line_breaks_are_read_in_parts(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("id", "repeat('x, \"y\" ', 5) AS text")
     csv_sink(rows.coalesce(1), str(tmp_path / "a"))
