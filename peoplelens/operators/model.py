@@ -1,7 +1,7 @@
 """The attrition model: features, encoding, split, weights, training and scoring.
 
-The model is MLlib's gradient-boosted trees with log loss.  Everything
-around it is a DataFrame job: the stratified hold-out is chosen by a seeded
+The model is an MLlib gradient-boosted tree classifier with log loss, fitted
+by histograms (see ``boosting``).  Everything around it is a DataFrame job: the stratified hold-out is chosen by a seeded
 hash of the employee id, the class weights come from a two-row aggregate,
 and scoring is a ``model.transform`` over every employee.
 
@@ -13,7 +13,7 @@ training, because MLlib trees have no missing-value branch.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplelens.functions.expressions import is_leaver, risk_segment
+from peoplelens.operators.boosting import fit_classifier
 from peoplelens.schemas import CATEGORICAL, FEATURES
 
 MISSING_TEXT = "nan"
@@ -169,7 +170,7 @@ def train_attrition_model(
     max_bins: int = 64,
 ) -> PipelineModel:
     """Fit the class-weighted boosted trees (log loss) on weighted training rows."""
-    gbt = GBTClassifier(
+    settings = GBTClassifier(
         featuresCol="features",
         labelCol="Label",
         weightCol="Weight",
@@ -181,13 +182,11 @@ def train_attrition_model(
         maxBins=max_bins,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
-        # Shallow trees: re-deriving node ids is cheaper than caching them
-        # (measured about 30% faster per tree at depth 4).
-        cacheNodeIds=False,
-        checkpointInterval=20,
     )
-    data = train.withColumn("Label", F.col("Label").cast("double"))
-    return Pipeline(stages=[*feature_pipeline(labels), gbt]).fit(data)
+    stages = feature_pipeline(labels)
+    # A class that is alone has no ratio to weigh by.
+    data = PipelineModel(stages=stages[:-1]).transform(train.withColumn("Weight", F.coalesce("Weight", F.lit(1.0))))
+    return PipelineModel(stages=[*stages, fit_classifier(data, feature_columns(), settings)])
 
 
 def score_attrition(model: PipelineModel, df: DataFrame, cuts: tuple[float, float] = (0.33, 0.66)) -> DataFrame:
