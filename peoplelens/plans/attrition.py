@@ -77,9 +77,9 @@ def split_table(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
     """The saved model for ``folder``, fitting and saving it on first use.
 
-    The weighted training rows are written once and cached for the fit: the
-    booster passes over them once per tree, and reading stored rows (rather
-    than re-running the split and the joins behind it) keeps each pass cheap.
+    The weighted training rows are written once and cached for the fit, which
+    reads them several times to find thresholds and to pack them: stored rows
+    spare it the split and the joins behind them.
     """
     ensure_checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -168,20 +168,27 @@ def train_and_score_attrition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attributions(spark: SparkSession, folder: str, held_out_only: bool = True) -> DataFrame:
-    """Tree Shapley attributions of the held-out employees, or of all, worked out once per model."""
+    """Tree Shapley attributions of the held-out employees, or of all, worked out once per model.
+
+    The others, four times as many, are explained only when somebody asks for them.
+    """
+    outputs = shared_dir(spark, "model_outputs", data_signature(spark, folder), "attributions")
+    parts = {"held_out": "left_semi"} if held_out_only else {"held_out": "left_semi", "others": "left_anti"}
+    for name, join in parts.items():
+        if not _exists(spark, os.path.join(outputs, name, "_SUCCESS")):
+            held_out = scored_table(spark, folder).where("IsTest").select("EmployeeID")
+            people = model_features(spark, folder).join(held_out, "EmployeeID", join)
+            _explained(spark, folder, people).write.mode("overwrite").parquet(os.path.join(outputs, name))
+    return spark.read.parquet(*[os.path.join(outputs, name) for name in parts])
+
+
+def _explained(spark: SparkSession, folder: str, people: DataFrame) -> DataFrame:
+    """The saved model's attributions for the features of ``people``."""
     fitted, path = fitted_model(spark, folder)
-    stored = shared_dir(spark, "model_outputs", data_signature(spark, folder), "attributions")
-    if not _exists(spark, os.path.join(stored, "_SUCCESS")):
-        gbt = fitted.stages[-1]
-        stage_dirs = [d for d in _list_dir(spark, os.path.join(path, "stages")) if "GBT" in os.path.basename(d)]
-        explainer = treeshap.load_explainer(spark, stage_dirs[0], list(gbt.treeWeights), len(FEATURES))
-        prep = PipelineModel(stages=fitted.stages[:-1])
-        inputs = prep.transform(model_features(spark, folder)).select("EmployeeID", *model.feature_columns())
-        treeshap.shap_values(inputs, explainer, "EmployeeID", model.feature_columns(), FEATURES).write.mode("overwrite").parquet(stored)
-    found = spark.read.parquet(stored)
-    if not held_out_only:
-        return found
-    return found.join(scored_table(spark, folder).where("IsTest").select("EmployeeID"), "EmployeeID", "left_semi")
+    stage_dirs = [d for d in _list_dir(spark, os.path.join(path, "stages")) if "GBT" in os.path.basename(d)]
+    explainer = treeshap.load_explainer(spark, stage_dirs[0], list(fitted.stages[-1].treeWeights), len(FEATURES))
+    inputs = PipelineModel(stages=fitted.stages[:-1]).transform(people).select("EmployeeID", *model.feature_columns())
+    return treeshap.shap_values(inputs, explainer, "EmployeeID", model.feature_columns(), FEATURES)
 
 
 def explain_attrition_model(spark: SparkSession, folder: str) -> DataFrame:

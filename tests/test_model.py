@@ -215,3 +215,17 @@ def test_model_features_keep_values_and_label(spark, odd):
         f = rows[r["EmployeeID"]]
         assert f["Label"] == (1 if r["Attrition"] == "Yes" else 0)
         assert all(f[c] == r[c] for c in FEATURES)
+
+
+def test_only_those_asked_for_are_explained(spark, small, monkeypatch):
+    monkeypatch.setattr(attrition, "TREES", 3)
+    asked = []
+    explained = attrition._explained
+    monkeypatch.setattr(attrition, "_explained", lambda s, f, people: asked.append(people.count()) or explained(s, f, people))
+    scored = attrition.scored_table(spark, small)
+    held_out, everybody = scored.where("IsTest").count(), scored.count()
+    ids = lambda df: df.groupBy("EmployeeID").count().where(F.col("count") == len(FEATURES)).count()
+    assert ids(attrition.attributions(spark, small)) == held_out
+    assert asked == [held_out]
+    assert ids(attrition.attributions(spark, small, held_out_only=False)) == everybody
+    assert asked == [held_out, everybody - held_out]
