@@ -31,19 +31,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALL_LEFT = 255  # no code is larger, so a node with this threshold isn't split
 RENEWED_EVERY = 50  # trees after which margins are worked out anew, which keeps lineage short
 ROWS_PER_TASK = 50_000  # fewer aren't worth a task of their own
+MOST_VALUES = 10_000  # distinct values per column that are counted one by one
 LEAST_SHARE = 1e-10  # of a node's weight on either side of a split; less is a rounding error
 
 
-def split_points(data: DataFrame, columns: list[str], max_bins: int) -> list[np.ndarray]:
-    """Candidate thresholds per column: between all distinct values if they are few, else at quantiles."""
+def split_points(data: DataFrame, columns: list[str], weight: str, max_bins: int) -> list[np.ndarray]:
+    """Candidate thresholds per column, by MLlib's rule for continuous features; at quantiles where a column has very many values."""
     distinct = data.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
-    few = [c for c in columns if distinct[c] <= 2 * max_bins]
-    values = data.agg(F.lit(0), *[F.collect_set(c).alias(c) for c in few]).first().asDict()
-    values = {c: np.unique([v for v in values[c] if v == v]) for c in few}
-    many = [c for c in columns if c not in few or len(values[c]) > max_bins]
+    few = [c for c in columns if distinct[c] <= MOST_VALUES]
+    many = [c for c in columns if c not in few]
     cuts = [i / max_bins for i in range(1, max_bins)]
-    quantiles = dict(zip(many, data.approxQuantile(many, cuts, 0.1 / max_bins))) if many else {}
-    return [np.unique(quantiles[c]) if c in quantiles else (values[c][1:] + values[c][:-1]) / 2 for c in columns]
+    points = {c: np.unique(q) for c, q in zip(many, data.approxQuantile(many, cuts, 0.1 / max_bins))} if many else {}
+    if few:
+        pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in few])
+        counts = data.select(F.inline(pairs), F.col(weight).alias("weight")).where(~F.isnan("value"))
+        counts = counts.groupBy("name", "value").agg(F.sum("weight").alias("weight")).toPandas().sort_values("value")
+        for c in few:
+            found = counts[counts["name"] == c]
+            points[c] = _between(found["value"].to_numpy(), found["weight"].to_numpy(), max_bins)
+    return [points[c] for c in columns]
+
+
+def _between(values: np.ndarray, weights: np.ndarray, max_bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values: all, or those nearest to equal shares of the weight."""
+    middle = (values[1:] + values[:-1]) / 2
+    if len(middle) < max_bins:
+        return middle
+    stride = weights.sum() / max_bins
+    chosen, target, before = [], stride, weights[0]
+    for place, more in enumerate(weights[1:]):
+        if abs(before - target) < abs(before + more - target):
+            chosen.append(middle[place])
+            target += stride
+        before += more
+    return np.array(chosen[: max_bins - 1])
 
 
 def _blocks(data: DataFrame, columns: list[str], label: str, weight: str, points: list[np.ndarray]):
@@ -151,7 +172,7 @@ def boosted_trees(data: DataFrame, columns: list[str], label: str, weight: str,
     """Fit the trees on all rows of ``data``; each is a list of nodes as an MLlib model stores them."""
     if not 2 <= max_bins <= ALL_LEFT:
         raise ValueError(f"max_bins must lie between 2 and {ALL_LEFT}")
-    points = split_points(data, columns, max_bins)
+    points = split_points(data, columns, weight, max_bins)
     rows = _blocks(data, columns, label, weight, points).persist(StorageLevel.MEMORY_AND_DISK)
     state = rows.map(_start).persist(StorageLevel.MEMORY_AND_DISK)
     fitted, statistics, last = [], [], None

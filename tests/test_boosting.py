@@ -12,9 +12,9 @@ from peoplelens.operators import boosting
 
 
 def _rows(spark, n=3000):
-    """Made-up rows for the test: three columns of few values and a noisy label."""
+    """Made-up rows for the test: two columns of few values, one of many, and a noisy label."""
     r = np.random.default_rng(5)
-    a, b, c = r.integers(0, 9, n), r.integers(0, 5, n), r.integers(0, 20, n) / 4
+    a, b, c = r.integers(0, 9, n), r.integers(0, 5, n), r.integers(0, 400, n) / 80
     label = (a + 2 * b + c + r.normal(0, 3, n) > 11).astype(float)
     rows = [(int(i), float(x), float(y), float(z), float(w), 1.0 + 1.5 * float(w)) for i, (x, y, z, w) in enumerate(zip(a, b, c, label))]
     df = spark.createDataFrame(rows, "id long, a double, b double, c double, Label double, Weight double")
