@@ -3,10 +3,11 @@
 The method is that of MLlib's ``GBTClassifier``: the first tree fits the labels
 (-1 and 1), every later one the log loss's negative gradient, each split lowers
 the weighted variance the most, and a leaf predicts its weighted mean.  MLlib
-visits every row as an object; here rows are packed into blocks of one byte per
-value, which NumPy sums into histograms inside the tasks.  A tree takes one job
-per level, and only histograms, whose size depends on the model alone, reach the
-driver.  The result is saved and loaded as an MLlib ``GBTClassificationModel``.
+visits every row as an object; here rows are packed into blocks of a few bits per
+value, which NumPy sums into histograms inside the tasks.  Columns with few values
+share a field of bits and are counted in one go.  A tree takes one job per level,
+and only histograms, whose size depends on the model alone, reach the driver.  The
+result is saved and loaded as an MLlib ``GBTClassificationModel``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from peoplelens.session import shared_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALL_LEFT = 255  # no code is larger, so a node with this threshold isn't split
+FIELD_BITS = 12  # columns share a field up to this width; a wider one's histogram would leave the processor's cache
+BLOCK_ROWS = 100_000  # rows per block at most, so that clearing its histograms costs little beside counting
+KEPT = StorageLevel(True, True, False, True)  # in memory as it is, else on disk: blocks are read at every level
 RENEWED_EVERY = 50  # trees after which margins are worked out anew, which keeps lineage short
 ROWS_PER_TASK = 50_000  # fewer aren't worth a task of their own
 MOST_VALUES = 10_000  # distinct values per column that are counted one by one
@@ -67,70 +71,108 @@ def _between(values: np.ndarray, weights: np.ndarray, max_bins: int) -> np.ndarr
     return np.array(chosen[: max_bins - 1])
 
 
+def _fields(points: list[np.ndarray]) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """Each column's place ``(field, first bit, bits)`` among the shared fields, and every field's width."""
+    places, widths = {}, []
+    bits = [max(len(p).bit_length(), 1) for p in points]
+    for column in sorted(range(len(bits)), key=lambda c: -bits[c]):
+        field = next((f for f, width in enumerate(widths) if width + bits[column] <= FIELD_BITS), len(widths))
+        if field == len(widths):
+            widths.append(0)
+        places[column] = field, widths[field], bits[column]
+        widths[field] += bits[column]
+    return [places[c] for c in range(len(bits))], widths
+
+
 def _blocks(data: DataFrame, columns: list[str], label: str, weight: str, points: list[np.ndarray]):
-    """The rows as an RDD of ``(codes, sign, weight)`` arrays, dealt out evenly."""
+    """The rows as an RDD of ``(fields, sign, weight)`` arrays, dealt out evenly."""
+    places, widths = _fields(points)
 
     def pack(batches):
         for rows in batches:
-            codes = np.array([np.searchsorted(p, rows[c].to_numpy(np.float64)) for c, p in zip(columns, points)], np.uint8)
+            fields = np.zeros((len(widths), len(rows)), np.uint16)
+            for c, p, (field, first, _) in zip(columns, points, places):
+                fields[field] |= np.searchsorted(p, rows[c].to_numpy(np.float64)).astype(np.uint16) << first
             sign = np.where(rows[label].to_numpy() > 0, 1, -1).astype(np.int8)
-            yield pd.DataFrame({"codes": [codes.tobytes()], "sign": [sign.tobytes()], "weight": [rows[weight].to_numpy(np.float64).tobytes()]})
-
-    def unpack(row):
-        return np.frombuffer(row[0], np.uint8).reshape(len(columns), -1), np.frombuffer(row[1], np.int8), np.frombuffer(row[2])
+            yield pd.DataFrame({"fields": [fields.tobytes()], "sign": [sign.tobytes()], "weight": [rows[weight].to_numpy(np.float64).tobytes()]})
+
+    def unpack(rows):
+        held, size = [], 0
+        for row in rows:
+            sign = np.frombuffer(row[1], np.int8)
+            if held and size + len(sign) > BLOCK_ROWS:
+                yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*held))
+                held, size = [], 0
+            held.append((np.frombuffer(row[0], np.uint16).reshape(len(widths), -1), sign, np.frombuffer(row[2])))
+            size += len(sign)
+        if held:
+            yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*held))
 
     rows = data.count()
     tasks = max(min(data.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK)), -(-rows // (40 * ROWS_PER_TASK)), 1)
-    packed = data.select(*columns, label, weight).mapInPandas(pack, "codes binary, sign binary, weight binary")
-    return packed.repartition(tasks).rdd.map(unpack)
+    packed = data.select(*columns, label, weight).mapInPandas(pack, "fields binary, sign binary, weight binary")
+    return packed.repartition(tasks).rdd.mapPartitions(unpack)
 
 
-def _places(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray, levels: int) -> np.ndarray:
-    """Each row's node, counted from the left, after ``levels`` splits; nodes are stored level by level."""
-    node = np.zeros(codes.shape[1], np.int64)
-    rows = np.arange(codes.shape[1])
+def _leaf_of(fields: np.ndarray, places: list[tuple], features: np.ndarray, cuts: np.ndarray, levels: int) -> np.ndarray:
+    """Each row's node, counted from the left, after ``levels`` splits; nodes are stored level by level.
+
+    Whole columns are compared node by node, which is faster than looking up every row's own split.
+    """
+    node = np.zeros(fields.shape[1], np.uint8 if levels <= 8 else np.int64)
     for level in range(levels):
-        at = node + (1 << level) - 1
-        node = 2 * node + (codes[features[at], rows] > cuts[at])
+        right = np.zeros(fields.shape[1], bool)
+        for place in range(1 << level):
+            at = (1 << level) - 1 + place
+            if cuts[at] != ALL_LEFT:
+                field, first, bits = places[features[at]]
+                code = fields[field] & (((1 << bits) - 1) << first)
+                right |= (code > int(cuts[at]) << first) & (node == place)
+        node = 2 * node + right
     return node
 
 
 def _start(block: tuple) -> tuple:
     """Add what a row's tree is fitted to, its margin so far, and statistics of the last tree's leaves."""
-    codes, sign, weight = block
-    return codes, sign, weight, sign.astype(np.float64), np.zeros(len(sign)), 0.0
+    fields, sign, weight = block
+    return fields, sign, weight, sign.astype(np.float64), np.zeros(len(sign)), 0.0
 
 
-def _advance(block: tuple, trees: list[tuple], depth: int) -> tuple:
+def _advance(block: tuple, trees: list[tuple], places: list[tuple], depth: int) -> tuple:
     """Add the trees ``(features, cuts, leaf values, tree weight)`` to every row's margin."""
-    codes, sign, weight, target, margin, _ = block
+    fields, sign, weight, target, margin, _ = block
     for features, cuts, values, rate in trees:
-        leaf = _places(codes, features, cuts, depth)
-        margin = margin + rate * values[leaf]
-    sums = (None, weight, weight * target, weight * target * target)
-    leaves = np.array([np.bincount(leaf, s, 1 << depth) for s in sums])
-    return codes, sign, weight, 4.0 * sign / (1.0 + np.exp(2.0 * sign * margin)), margin, leaves
+        leaf = _leaf_of(fields, places, features, cuts, depth)
+        margin = margin + (rate * values)[leaf]
+    weighted = weight * target
+    leaves = np.array([np.bincount(leaf, s, 1 << depth) for s in (None, weight, weighted, weighted * target)])
+    return fields, sign, weight, 4.0 * sign / (1.0 + np.exp(2.0 * sign * margin)), margin, leaves
 
 
-def _histograms(blocks, features: np.ndarray, cuts: np.ndarray, lighter: np.ndarray | None, level: int, bins: int, columns: int):
+def _histograms(blocks, features: np.ndarray, cuts: np.ndarray, lighter: np.ndarray | None, level: int, bins: int, places: list[tuple], widths: list[int]):
     """Weight and weighted target per node, column and code, and the last tree's leaf statistics, summed over blocks.
 
     Below the root, only the lighter side of each split is counted, under its parent's place.
     """
     parents = 1 << max(level - 1, 0)
-    total, leaves = np.zeros((2, columns, parents * bins)), 0.0
-    for codes, _, weight, target, _, last in blocks:
+    sums, leaves = [np.zeros((2, parents << width)) for width in widths], 0.0
+    counted = None if lighter is None else np.arange(2 * parents) % 2 == np.repeat(lighter, 2)
+    for fields, _, weight, target, _, last in blocks:
         leaves = leaves + last
-        node = _places(codes, features, cuts, level)
-        if lighter is not None:
-            kept = np.flatnonzero((node & 1) == lighter[node >> 1])
-            codes, weight, target, node = codes.take(kept, axis=1), weight[kept], target[kept], node[kept] >> 1
-        node, weighted = node * bins, weight * target
-        for column, code in enumerate(codes):
-            at = node + code
-            total[0, column] += np.bincount(at, weight, parents * bins)
-            total[1, column] += np.bincount(at, weighted, parents * bins)
-    yield total.reshape(2, columns, parents, bins), leaves
+        weighted, node = weight * target, None
+        if counted is not None:
+            node = _leaf_of(fields, places, features, cuts, level)
+            kept = np.flatnonzero(counted[node])
+            fields, weight, weighted, node = fields.take(kept, axis=1), weight[kept], weighted[kept], node[kept].astype(np.int64) >> 1
+        for codes, width, total in zip(fields, widths, sums):
+            at = codes.astype(np.int64) if node is None else (node << width) + codes
+            total[0] += np.bincount(at, weight, parents << width)
+            total[1] += np.bincount(at, weighted, parents << width)
+    found = np.zeros((2, len(places), parents, bins))
+    for column, (field, first, bits) in enumerate(places):
+        apart = sums[field].reshape(2, parents, -1, 1 << bits, 1 << first).sum(axis=(2, 4))
+        found[:, column, :, : 1 << bits] = apart[:, :, :bins]
+    yield found, leaves
 
 
 def _both_sides(counted: np.ndarray, parents: np.ndarray, lighter: np.ndarray) -> np.ndarray:
@@ -172,14 +214,16 @@ def boosted_trees(data: DataFrame, columns: list[str], label: str, weight: str,
     """Fit the trees on all rows of ``data``; each is a list of nodes as an MLlib model stores them."""
     if not 2 <= max_bins <= ALL_LEFT:
         raise ValueError(f"max_bins must lie between 2 and {ALL_LEFT}")
+    data = data.select(*columns, label, weight).persist()
     points = split_points(data, columns, weight, max_bins)
-    rows = _blocks(data, columns, label, weight, points).persist(StorageLevel.MEMORY_AND_DISK)
-    state = rows.map(_start).persist(StorageLevel.MEMORY_AND_DISK)
+    places, widths = _fields(points)
+    rows = _blocks(data, columns, label, weight, points).persist(KEPT)
+    state = rows.map(_start).persist(KEPT)
     fitted, statistics, last = [], [], None
     for number in range(trees + 1):
         features, cuts, lighter = np.zeros(0, np.int64), np.zeros(0, np.int64), None
         for level in range(depth if number < trees else 1):
-            search = lambda blocks, f=features, c=cuts, side=lighter, at=level: _histograms(blocks, f, c, side, at, max_bins, len(columns))
+            search = lambda blocks, f=features, c=cuts, side=lighter, at=level: _histograms(blocks, f, c, side, at, max_bins, places, widths)
             counted, leaves = _summed(state.mapPartitions(search))
             found = counted if lighter is None else _both_sides(counted, found, lighter)
             if level == 0 and last is not None:
@@ -192,14 +236,15 @@ def boosted_trees(data: DataFrame, columns: list[str], label: str, weight: str,
         fitted.append((features, cuts, means.reshape(-1), step if number else 1.0))
         last = state
         if (number + 1) % RENEWED_EVERY:
-            state = state.map(lambda block, new=fitted[-1:]: _advance(block, new, depth))
+            state = state.map(lambda block, new=fitted[-1:]: _advance(block, new, places, depth))
         else:
             # All but the newest tree first, so that the leaves' statistics are those of the newest.
             before, new = fitted[:-1], fitted[-1:]
-            state = rows.map(lambda block, old=before, new=new: _advance(_advance(_start(block), old, depth), new, depth))
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
+            state = rows.map(lambda block, old=before, new=new: _advance(_advance(_start(block), old, places, depth), new, places, depth))
+        state = state.persist(KEPT)
     state.unpersist()
     rows.unpersist()
+    data.unpersist()
     return [_nodes(tree, leaves, points, depth) for tree, leaves in zip(fitted, statistics)]
 
 

@@ -77,9 +77,8 @@ def split_table(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
     """The saved model for ``folder``, fitting and saving it on first use.
 
-    The weighted training rows are written once and cached for the fit, which
-    reads them several times to find thresholds and to pack them: stored rows
-    spare it the split and the joins behind them.
+    The weighted training rows are written once and read back, which spares the
+    fit the split and the joins behind them.
     """
     ensure_checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -93,11 +92,7 @@ def fitted_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
     labels = model.category_labels(rows)
     train_path = shared_dir(spark, "model_inputs", key, "train_rows")
     model.with_weights(rows.where(~F.col("IsTest"))).write.mode("overwrite").parquet(train_path)
-    train = spark.read.parquet(train_path).cache()
-    try:
-        fitted = model.train_attrition_model(train, labels, trees=TREES, depth=DEPTH, step=STEP, seed=SEED)
-    finally:
-        train.unpersist()
+    fitted = model.train_attrition_model(spark.read.parquet(train_path), labels, trees=TREES, depth=DEPTH, step=STEP, seed=SEED)
     fitted.write().overwrite().save(path)
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(done)
     return PipelineModel.load(path), path

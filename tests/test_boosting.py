@@ -38,3 +38,25 @@ def test_rows_of_one_class_are_not_split(spark):
     settings = GBTClassifier(labelCol="Label", weightCol="Weight", maxIter=2, maxDepth=2)
     fitted = boosting.fit_classifier(rows, ["a", "b", "c"], settings)
     assert [tree.numNodes for tree in fitted.trees] == [1, 1]
+
+
+def test_columns_that_share_a_field_are_counted_apart():
+    """Made-up codes: every column's histogram equals a plain count, though columns of few values are counted together."""
+    r = np.random.default_rng(3)
+    sizes, n = [64, 5, 3, 60, 2, 17, 1, 5, 8], 2000
+    places, widths = boosting._fields([np.arange(size - 1) for size in sizes])
+    assert len(widths) < len(sizes) / 2
+    codes = [r.integers(0, size, n) for size in sizes]
+    fields = np.zeros((len(widths), n), np.uint16)
+    for code, (field, first, _) in zip(codes, places):
+        fields[field] |= code.astype(np.uint16) << first
+    weight, target = r.random(n), r.normal(size=n)
+    block = fields, np.ones(n, np.int8), weight, target, np.zeros(n), 0.0
+    features, cuts, lighter = np.array([5, 1, 0]), np.array([8, 2, boosting.ALL_LEFT]), np.array([1, 0])
+    node = 2 * (codes[5] > 8) + np.where(codes[5] > 8, 0, codes[1] > 2)
+    [(found, _)] = boosting._histograms([block], features, cuts, lighter, 2, 64, places, widths)
+    for column, code in enumerate(codes):
+        for parent, side in enumerate(lighter):
+            rows = node == 2 * parent + side
+            assert np.allclose(found[0, column, parent], np.bincount(code[rows], weight[rows], 64))
+            assert np.allclose(found[1, column, parent], np.bincount(code[rows], (weight * target)[rows], 64))
