@@ -10,9 +10,10 @@ on which of its path's features the row "passes" (satisfies every split on
 that feature along the path).  With ``u`` distinct features on a path
 (``u <= depth``), a leaf has ``2^u`` pass/fail patterns, so its Shapley
 values are precomputed for every pattern once, on the driver, from the
-model alone.  Executors then only evaluate splits and look values up, in
-Arrow batches inside ``mapInPandas``; the broadcast tables are bounded by
-``trees x 2^depth x 2^depth x depth`` numbers, whatever the data size.
+model alone.  Leaves whose paths share splits are then added up into one table
+(see ``forest``).  Executors only evaluate splits and look values up, in Arrow
+batches inside ``mapInPandas``; a tree of depth 4 takes up to 2 x 256 x 8 numbers,
+whatever the data size.
 
 MLlib's probability is ``sigmoid(2 * margin)``, so contributions are
 reported in log-odds: twice the margin contributions.
@@ -30,6 +31,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peoplelens.operators.forest import cut_tree, evaluate
+
 # Ship this module's code with the mapInPandas function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -129,20 +132,20 @@ class Explainer:
         return 2.0 * self.base_margin
 
     @property
-    def plain(self) -> tuple:
-        """The tables as plain tuples and arrays: what is broadcast to executors.
+    def plain(self) -> list[tuple]:
+        """The tables as plain lists and arrays: what is broadcast to executors.
 
         Only built-in types and NumPy arrays, so executors can unpickle it
         without this library installed.
         """
-        return tuple(
-            (
-                tuple(tree.splits),
-                tuple((leaf.tree_weight, tuple(leaf.features), tuple(map(tuple, leaf.conditions)), leaf.table)
-                      for leaf in tree.leaves if leaf.features),
-            )
+        return [
+            part
             for tree in self.trees
-        )
+            for part in cut_tree(
+                {node: (feature, threshold) for node, feature, threshold in tree.splits},
+                [(leaf.conditions, leaf.tree_weight * leaf.table, leaf.features) for leaf in tree.leaves if leaf.features],
+            )
+        ]
 
     def margin_contributions(self, x: np.ndarray) -> np.ndarray:
         """(rows x features) margin attributions for a dense feature matrix."""
@@ -153,27 +156,13 @@ class Explainer:
         return 2.0 * self.margin_contributions(x)
 
 
-def margin_contributions(plain: tuple, x: np.ndarray, n_features: int) -> np.ndarray:
+def margin_contributions(plain: list[tuple], x: np.ndarray, n_features: int) -> np.ndarray:
     """Margin attributions from the broadcast tables.
 
-    Each split is tested once per tree; each leaf then combines the tests on
-    its path into a pass/fail pattern and looks its values up.
+    What all leaves of a part of a tree add is looked up at once, under the
+    outcomes of the part's splits.
     """
-    out = np.zeros((x.shape[0], n_features))
-    for splits, leaves in plain:
-        goes_left = {node: x[:, f] <= thr for node, f, thr in splits}
-        for weight, features, conditions, table in leaves:
-            pattern = np.zeros(x.shape[0], dtype=np.int64)
-            for pos, conds in enumerate(conditions):
-                node, left = conds[0]
-                ok = goes_left[node] if left else ~goes_left[node]
-                for node, left in conds[1:]:
-                    ok = ok & (goes_left[node] if left else ~goes_left[node])
-                pattern |= ok.astype(np.int64) << pos
-            vals = table[pattern]
-            for pos, f in enumerate(features):
-                out[:, f] += weight * vals[:, pos]
-    return out
+    return evaluate(plain, np.ascontiguousarray(x.T), n_features).T
 
 
 def explainer_from_nodes(node_rows: list[dict], tree_weights: list[float], n_features: int) -> Explainer:
