@@ -13,17 +13,25 @@ training, because MLlib trees have no missing-value branch.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplelens.functions.expressions import is_leaver, risk_segment
 from peoplelens.operators.boosting import fit_classifier
+from peoplelens.operators.forest import evaluate, margin_parts
 from peoplelens.schemas import CATEGORICAL, FEATURES
 
+# Ship this module's code with the scoring function, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MISSING_TEXT = "nan"
 MISSING_NUMBER = -1.0
 
@@ -190,13 +198,22 @@ def train_attrition_model(
 
 
 def score_attrition(model: PipelineModel, df: DataFrame, cuts: tuple[float, float] = (0.33, 0.66)) -> DataFrame:
-    """Add ``AttritionRiskScore`` (probability of leaving) and ``RiskSegment`` to every row."""
-    scored = model.transform(df)
-    prob = vector_to_array("probability")[1]
-    keep = [c for c in df.columns]
-    return scored.select(*keep, prob.alias("AttritionRiskScore")).withColumn(
-        "RiskSegment", risk_segment("AttritionRiskScore", cuts)
-    )
+    """Add ``AttritionRiskScore`` (probability of leaving) and ``RiskSegment`` to every row.
+
+    The trees are those of the fitted model, evaluated on Arrow batches, which is
+    much faster than MLlib's walk through every tree row by row.
+    """
+    *_, assembler, trees = model.stages
+    shared = df.sparkSession.sparkContext.broadcast(margin_parts(trees.toDebugString))
+
+    @F.pandas_udf("double")
+    def probability(*columns: pd.Series) -> pd.Series:
+        margin = evaluate(shared.value, np.array([c.to_numpy(np.float64) for c in columns]), 1)[0]
+        return pd.Series(1.0 / (1.0 + np.exp(-2.0 * margin)))
+
+    inputs = PipelineModel(stages=model.stages[:-2]).transform(df)
+    scored = inputs.select(*df.columns, probability(*assembler.getInputCols()).alias("AttritionRiskScore"))
+    return scored.withColumn("RiskSegment", risk_segment("AttritionRiskScore", cuts))
 
 
 CLASS_WEIGHTS_SQL = """

@@ -70,42 +70,38 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def split_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Model features of every employee with ``Label`` and ``IsTest`` (seed 42, 20% per class)."""
-    return model.stratified_split(model.model_features(ready_table(spark, folder)), test_size=0.2, seed=SEED)
+    """The analytics-ready table with ``Label`` and ``IsTest`` (seed 42, 20% per class), split once and read back from storage."""
+    path = shared_dir(spark, "model_inputs", data_signature(spark, folder), "split")
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        ready = labelled(ready_table(spark, folder))
+        split = model.stratified_split(ready, test_size=0.2, seed=SEED).select(*ready.columns, "IsTest")
+        split.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def fitted_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
-    """The saved model for ``folder``, fitting and saving it on first use.
-
-    The weighted training rows are written once and read back, which spares the
-    fit the split and the joins behind them.
-    """
+    """The saved model for ``folder``, fitting and saving it on first use."""
     ensure_checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
-    key = data_signature(spark, folder)
-    path = shared_dir(spark, "models", key)
+    path = shared_dir(spark, "models", data_signature(spark, folder))
     done = os.path.join(path, "_FITTED")
-    if _exists(spark, done):
-        return PipelineModel.load(path), path
-    rows = split_table(spark, folder)
-    labels = model.category_labels(rows)
-    train_path = shared_dir(spark, "model_inputs", key, "train_rows")
-    model.with_weights(rows.where(~F.col("IsTest"))).write.mode("overwrite").parquet(train_path)
-    fitted = model.train_attrition_model(spark.read.parquet(train_path), labels, trees=TREES, depth=DEPTH, step=STEP, seed=SEED)
-    fitted.write().overwrite().save(path)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(done)
+    if not _exists(spark, done):
+        rows = split_table(spark, folder).select("EmployeeID", "Label", *FEATURES, "IsTest")
+        labels = model.category_labels(rows)
+        train = model.with_weights(rows.where(~F.col("IsTest")))
+        fitted = model.train_attrition_model(train, labels, trees=TREES, depth=DEPTH, step=STEP, seed=SEED)
+        fitted.write().overwrite().save(path)
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(done)
     return PipelineModel.load(path), path
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee with ``IsTest``, ``AttritionRiskScore`` and ``RiskSegment``, scored once per model."""
-    fitted, _ = fitted_model(spark, folder)
     path = shared_dir(spark, "model_outputs", data_signature(spark, folder), "scored")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
-        split = split_table(spark, folder).select("EmployeeID", "IsTest")
-        ready = labelled(ready_table(spark, folder)).join(split, "EmployeeID", "inner")
-        model.score_attrition(fitted, ready).write.mode("overwrite").parquet(path)
+        fitted, _ = fitted_model(spark, folder)
+        model.score_attrition(fitted, split_table(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -7,7 +7,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from peoplelens.operators import forest
+from peoplelens.operators import forest, model
+from peoplelens.plans import attrition
 
 
 def _full_tree(r, depth):
@@ -46,3 +47,12 @@ def test_margins_equal_those_of_mllib(spark):
     found = fitted.transform(data).select("a", "b", vector_to_array("rawPrediction")[1].alias("margin")).toPandas()
     parts = forest.margin_parts(fitted.toDebugString)
     assert np.allclose(forest.evaluate(parts, found[["a", "b"]].to_numpy().T, 1)[0], found["margin"], atol=1e-12)
+
+
+def test_employees_are_split_once_for_fit_and_scores(spark, small, monkeypatch):
+    calls, split = [], model.stratified_split
+    monkeypatch.setattr(attrition, "TREES", 2)
+    monkeypatch.setattr(model, "stratified_split", lambda *args, **more: calls.append(1) or split(*args, **more))
+    scored = attrition.scored_table(spark, small)
+    assert scored.where("IsTest").count() > 0
+    assert len(calls) == 1
